@@ -178,9 +178,21 @@ class EncounterPipeline:
 
     # ------------------------------------------------------------ jobs
 
-    def run_scope(self, scope: list[dt.date], root: str | None = None, raise_on_missing: bool = False) -> set[dt.date]:
-        """Archive and publish a set of batch dates; return those missing columns."""
-        files = self.day_files(root).where(F.col("batch_date").isin(scope))
+    def run_scope(
+        self,
+        scope: list[dt.date],
+        root: str | None = None,
+        raise_on_missing: bool = False,
+        files: DataFrame | None = None,
+    ) -> set[dt.date]:
+        """Archive and publish a set of batch dates; return those missing columns.
+
+        ``files`` are the day files to use (default: the manifest's day files
+        for the scope); a batch is always processed over all its files together.
+        """
+        if files is None:
+            files = self.day_files(root)
+        files = files.where(F.col("batch_date").isin(scope))
         self.archive(files, scope)
         missing = {r["batch_date"]: list(r["missing_columns"]) for r in quality.failed_batches(files).collect()}
         if raise_on_missing and missing:
