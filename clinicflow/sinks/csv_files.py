@@ -23,6 +23,10 @@ CSV_OPTIONS = {
     "emptyValue": '""',
 }
 
+# Reading: an unquoted empty field becomes the parser's null marker and then
+# null, while a quoted empty field stays empty text.  The marker is a NUL
+# character, which text fields of these files never hold.
+READ_NULL_MARKER = "\u0000"
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -31,7 +35,7 @@ READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": READ_NULL_MARKER,
     "emptyValue": "",
     "mode": "FAILFAST",
 }
