@@ -116,7 +116,11 @@ class Targets:
         if self.is_document_store:
             self._write_documents(name, df, key)
             return
-        w = self._writer(df).partitionBy("batch_date")
+        # Rows of a batch go to the same writer task unless the batch is large,
+        # in which case adaptive execution splits it: few files per batch,
+        # and no single task writes a batch holding a third of the data.
+        balanced = df.hint("rebalance", "batch_date")
+        w = self._writer(balanced).partitionBy("batch_date")
         if self.mode == "append":
             w.mode("append").save(self.path(name))
             return
@@ -124,8 +128,18 @@ class Targets:
         empty = df.limit(0).drop("batch_date")
         for d in sorted(set(empty_batches)):
             # An empty dynamic overwrite leaves a partition as it was, so an
-            # emptied batch is replaced through its own partition folder.
-            self._writer(empty).mode("overwrite").save(f"{self.path(name)}/batch_date={d.isoformat()}")
+            # emptied batch that holds earlier rows is replaced through its
+            # own partition folder.
+            folder = f"{self.path(name)}/batch_date={d.isoformat()}"
+            if self._exists(folder):
+                self._writer(empty).mode("overwrite").save(folder)
+
+    def _exists(self, path: str) -> bool:
+        """Whether a folder exists (a metadata call on the driver)."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
 
     def write_whole(self, name: str, df: DataFrame, key: Iterable[str] | None = None) -> None:
         """Write a target that is replaced as a whole (or appended to)."""
