@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -31,6 +32,7 @@ from clinicflow.operators import quality, reports
 from clinicflow.schema import (
     AGE_CATEGORY,
     ARCHIVE_SCHEMA,
+    BATCH_TARGETS,
     CLEANING_REPORT,
     COMMON_DISEASES,
     GENDER_RATIO,
@@ -150,8 +152,16 @@ class EncounterPipeline:
                 ),
                 SENIOR_FLAG: (reports.senior_flag_rows(clean), None),
             }
-            for name, (df, key) in outputs.items():
-                self.targets.write_batches(name, df, empty_batches=empty, key=key)
+            # The four reports read the same cached rows; their writes are
+            # independent jobs, submitted together so small batches do not
+            # leave the cluster idle between commits.
+            with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+                futures = [
+                    pool.submit(self.targets.write_batches, name, df, empty, key)
+                    for name, (df, key) in outputs.items()
+                ]
+                for f in futures:
+                    f.result()
         finally:
             clean.unpersist()
             stats.unpersist()
@@ -196,6 +206,10 @@ class EncounterPipeline:
         self.archive(files, scope)
         missing = {r["batch_date"]: list(r["missing_columns"]) for r in quality.failed_batches(files).collect()}
         if raise_on_missing and missing:
+            # Like a first run, a failed rerun leaves only the archive for the batch.
+            for name in BATCH_TARGETS:
+                nothing = self.spark.createDataFrame([], REPORT_SCHEMAS[name])
+                self.targets.write_batches(name, nothing, empty_batches=set(missing))
             names = [c for c in quality.MANDATORY_COLUMNS if any(c in m for m in missing.values())]
             raise quality.MissingColumnsError(names)
         typed = quality.cast_to_schema(self.archived(scope))
@@ -235,15 +249,15 @@ class EncounterPipeline:
         return self.summary(scope)
 
     def reprocess(self, batch_date: str | dt.date) -> DataFrame:
-        """Replace everything one batch date holds with one clean run's result.
+        """Replace everything one batch date holds with one daily run's result.
 
-        Leaves the marker as it is.  A batch missing mandatory columns keeps
-        only its archive and cleaning report, as in a backfill.
+        Leaves the marker as it is.  A batch missing mandatory columns ends as
+        a daily run leaves it: archived, no reports, and the error raised.
         """
         d = landing.parse_batch_date(batch_date)
         root = self._marker()[0] if self.marker else None
         landing.require_day_files(self.day_files(root), d)
-        self.run_scope([d], root)
+        self.run_scope([d], root, raise_on_missing=True)
         return self.summary([d])
 
     def publish_all(self) -> DataFrame:
