@@ -23,7 +23,6 @@ import datetime as dt
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,7 +130,9 @@ class EncounterPipeline:
         """Cleaning report for every batch; the four reports for valid batches; the trend.
 
         The per-batch imputation statistics are small (one row per date) and
-        cached; the cleaned rows are cached once for the four reports.
+        cached.  The cleaned rows are not cached: each report is a narrow plan
+        over a column-pruned scan plus the broadcast statistics, which is
+        cheaper at scale than holding every row in executor storage.
         """
         report = quality.cleaning_report(typed, files, self.min_copies)
         self.targets.write_batches(CLEANING_REPORT, report, key=["batch_date"])
@@ -139,7 +140,7 @@ class EncounterPipeline:
         valid = [d for d in scope if d not in failed]
         kept = quality.drop_missing_ids(typed).where(F.col("batch_date").isin(valid))
         stats = quality.imputation_stats(kept).persist()
-        clean = quality.apply_imputation(kept, stats).persist(StorageLevel.MEMORY_AND_DISK)
+        clean = quality.apply_imputation(kept, stats)
         try:
             with_clean_rows = {r["batch_date"] for r in stats.select("batch_date").collect()}
             empty = sorted(failed | {d for d in valid if d not in with_clean_rows})
@@ -152,9 +153,8 @@ class EncounterPipeline:
                 ),
                 SENIOR_FLAG: (reports.senior_flag_rows(clean), None),
             }
-            # The four reports read the same cached rows; their writes are
-            # independent jobs, submitted together so small batches do not
-            # leave the cluster idle between commits.
+            # The four report writes are independent jobs, submitted together
+            # so small batches do not leave the cluster idle between commits.
             with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
                 futures = [
                     pool.submit(self.targets.write_batches, name, df, empty, key)
@@ -163,7 +163,6 @@ class EncounterPipeline:
                 for f in futures:
                     f.result()
         finally:
-            clean.unpersist()
             stats.unpersist()
         self.publish_trend()
 
