@@ -55,18 +55,18 @@ clean AS (
 """
 
 
-def _with(body: str) -> str:
+def with_base(body: str) -> str:
     """The shared CTEs, then ``body`` (which may start with more CTEs: ', x AS (...)')."""
     return "WITH " + _BASE.strip() + "\n" + body.strip() + "\n"
 
 
-CAST_TO_SCHEMA_SQL = _with("SELECT * FROM typed")
+CAST_TO_SCHEMA_SQL = with_base("SELECT * FROM typed")
 
-DROP_MISSING_IDS_SQL = _with("SELECT * FROM kept")
+DROP_MISSING_IDS_SQL = with_base("SELECT * FROM kept")
 
-CLEAN_ENCOUNTERS_SQL = _with("SELECT * FROM clean")
+CLEAN_ENCOUNTERS_SQL = with_base("SELECT * FROM clean")
 
-CHECK_REQUIRED_COLUMNS_SQL = _with(
+CHECK_REQUIRED_COLUMNS_SQL = with_base(
     """
 SELECT file_id, batch_date, column_name,
        list_contains(string_split(header, ','), column_name) AS present
@@ -77,7 +77,7 @@ FROM (SELECT file_id, batch_date, header,
 """
 )
 
-COUNT_DUPLICATE_GROUPS_SQL = _with(
+COUNT_DUPLICATE_GROUPS_SQL = with_base(
     """
 SELECT b.batch_date, coalesce(d.n, 0)::BIGINT AS duplicate_records
 FROM batches b LEFT JOIN (
@@ -89,7 +89,7 @@ FROM batches b LEFT JOIN (
 """
 )
 
-PROFILE_NULLS_SQL = _with(
+PROFILE_NULLS_SQL = with_base(
     """
 SELECT b.batch_date,
        coalesce(p.patient_id, 0)::BIGINT AS patient_id, coalesce(p.age, 0)::BIGINT AS age,
@@ -108,7 +108,7 @@ FROM batches b LEFT JOIN (
 """
 )
 
-IMPUTE_MEDIAN_AGE_SQL = _with(
+IMPUTE_MEDIAN_AGE_SQL = with_base(
     """
 SELECT b.batch_date, s.median_age, s.fill_age,
        (CASE WHEN s.median_age IS NULL THEN 0 ELSE s.age_nulls END)::BIGINT AS filled_rows
@@ -116,7 +116,7 @@ FROM batches b LEFT JOIN stats s ON b.batch_date = s.batch_date
 """
 )
 
-IMPUTE_LATEST_DATE_SQL = _with(
+IMPUTE_LATEST_DATE_SQL = with_base(
     """
 SELECT b.batch_date, s.latest_date,
        (CASE WHEN s.latest_date IS NULL THEN 0 ELSE s.date_nulls END)::BIGINT AS filled_rows
@@ -124,7 +124,7 @@ FROM batches b LEFT JOIN stats s ON b.batch_date = s.batch_date
 """
 )
 
-CLEANING_REPORT_SQL = _with(
+CLEANING_REPORT_SQL = with_base(
     """
 , missing AS (
   SELECT batch_date,
@@ -169,7 +169,7 @@ LEFT JOIN nulls n ON m.batch_date = n.batch_date
 """
 )
 
-GENDER_PIVOT_SQL = _with(
+GENDER_PIVOT_SQL = with_base(
     """
 SELECT batch_date, diagnosis_code,
        nullif(count(*) FILTER (WHERE gender = 'M'), 0)::BIGINT AS "M",
@@ -178,7 +178,7 @@ FROM clean GROUP BY batch_date, diagnosis_code
 """
 )
 
-DISEASE_GENDER_RATIO_SQL = _with(
+DISEASE_GENDER_RATIO_SQL = with_base(
     """
 SELECT batch_date, diagnosis_code,
        ((200 * m + f) // (2 * f)) / 100::DOUBLE AS ratio
@@ -189,7 +189,7 @@ FROM (SELECT batch_date, diagnosis_code,
 """
 )
 
-DISEASE_FREQUENCY_SQL = _with(
+DISEASE_FREQUENCY_SQL = with_base(
     """
 SELECT batch_date, diagnosis_description AS disease, count(*)::BIGINT AS count
 FROM clean GROUP BY batch_date, diagnosis_description
@@ -197,7 +197,7 @@ ORDER BY batch_date, count DESC, disease ASC NULLS LAST
 """
 )
 
-TOP_DISEASES_SQL = _with(
+TOP_DISEASES_SQL = with_base(
     """
 SELECT batch_date, rank, disease, count FROM (
   SELECT batch_date, disease, count,
@@ -209,7 +209,7 @@ WHERE rank <= 3
 """
 )
 
-_AGE_GROUP = """
+AGE_GROUP_CASE = """
 CASE WHEN age BETWEEN 30 AND 40 THEN '30-40'
      WHEN age BETWEEN 41 AND 50 THEN '41-50'
      WHEN age BETWEEN 51 AND 60 THEN '51-60'
@@ -218,18 +218,18 @@ CASE WHEN age BETWEEN 30 AND 40 THEN '30-40'
      ELSE 'minors' END
 """
 
-AGE_BANDS_SQL = _with(f"SELECT *, {_AGE_GROUP} AS age_group FROM clean")
+AGE_BANDS_SQL = with_base(f"SELECT *, {AGE_GROUP_CASE} AS age_group FROM clean")
 
-AGE_BAND_COUNTS_SQL = _with(
+AGE_BAND_COUNTS_SQL = with_base(
     f"""
 SELECT batch_date, age_group, diagnosis_description, diagnosis_code, count(*)::BIGINT AS count
-FROM (SELECT *, {_AGE_GROUP} AS age_group FROM clean)
+FROM (SELECT *, {AGE_GROUP_CASE} AS age_group FROM clean)
 GROUP BY batch_date, age_group, diagnosis_description, diagnosis_code
 ORDER BY batch_date, age_group, count DESC
 """
 )
 
-SENIOR_FLAG_SQL = _with(
+SENIOR_FLAG_SQL = with_base(
     """
 SELECT batch_date, patient_id, age, gender, diagnosis_description,
        CASE WHEN age >= 60 THEN 'Y' ELSE 'N' END AS senior_citizen_flag
@@ -271,7 +271,7 @@ ORDER BY count DESC, dayofweek
 """
 )
 
-READ_DAILY_FILE_SQL = _with(
+READ_DAILY_FILE_SQL = with_base(
     """
 SELECT r.source_file, r.patient_id, r.age, r.gender, r.diagnosis_code,
        r.diagnosis_description, r.diagnosis_date, r.notes
@@ -281,7 +281,7 @@ WHERE r.batch_date = strptime(m.file_date, '%Y%m%d')::DATE
 """
 )
 
-INFER_COLUMN_TYPES_SQL = _with(
+INFER_COLUMN_TYPES_SQL = with_base(
     r"""
 , names AS (
   SELECT DISTINCT batch_date, unnest(string_split(header, ',')) AS column_name

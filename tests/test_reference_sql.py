@@ -2,7 +2,8 @@
 
 import pytest
 
-from clinicflow.plans import queries
+from clinicflow.plans import jobs, queries
+from clinicflow.plans.jobs_sql import REFERENCE_SQL as JOB_SQL
 from clinicflow.plans.queries_sql import REFERENCE_SQL
 from compare import diff, duck
 
@@ -13,3 +14,9 @@ def test_query_matches_reference_sql(spark, request, folder, name):
     tables = request.getfixturevalue(folder)
     result = getattr(queries, name)(spark, tables)
     assert diff(result, duck(tables), REFERENCE_SQL[name]) is None
+
+
+@pytest.mark.parametrize("name", sorted(JOB_SQL))
+def test_job_matches_reference_sql(spark, odd, name):
+    result = getattr(jobs, name)(spark, odd)
+    assert diff(result, duck(odd), JOB_SQL[name]) is None
