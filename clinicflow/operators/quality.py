@@ -18,7 +18,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.functions.parsing import header_fields, inferred_type, parse_age, parse_iso_date
+from clinicflow.functions.parsing import (
+    delivered_file_date,
+    header_fields,
+    inferred_type,
+    parse_age,
+    parse_iso_date,
+)
 from clinicflow.schema import MANDATORY_COLUMNS, TEXT_COLUMNS
 
 DEFAULT_MIN_COPIES = 3
@@ -260,6 +266,55 @@ def clean_encounters(typed: DataFrame, stats: DataFrame | None = None) -> DataFr
     return apply_imputation(kept, imputation_stats(kept) if stats is None else stats)
 
 
+# ---------------------------------------------------------------- feed monitoring
+
+
+def file_kind(source_file: Column | str) -> Column:
+    """'day', 'resend', 'partial' or 'other', from the file name."""
+    name = F.regexp_extract(F.col(source_file) if isinstance(source_file, str) else source_file, r"[^/]*$", 0)
+    return (
+        F.when(name.rlike(r"^health_data_[0-9]{8}\.csv$"), F.lit("day"))
+        .when(name.rlike(r"^health_data_[0-9]{8}_resend\.csv$"), F.lit("resend"))
+        .when(name.rlike(r"^health_data_[0-9]{8}\.csv\.part$"), F.lit("partial"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def feed_quality_by_file(manifest: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per delivered file: kind, arrival lag, data lines, header gaps and typed nulls.
+
+    Rows are aggregated per file before meeting the manifest, so only one small
+    record per file and task is shuffled, even for a file holding most rows.
+    """
+    per_file = cast_to_schema(rows, by=["file_id"]).groupBy("file_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("row_count"),
+        *[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"null_{c}") for c in MANDATORY_COLUMNS],
+    )
+    fields = header_fields("header")
+    missing = F.array_compact(
+        F.array(*[F.when(~F.array_contains(fields, F.lit(c)), F.lit(c)) for c in MANDATORY_COLUMNS])
+    )
+    files = manifest.select(
+        "file_id",
+        "source_file",
+        file_kind("source_file").alias("file_kind"),
+        delivered_file_date("source_file").alias("batch_date"),
+        "arrived_at",
+        missing.alias("missing_columns"),
+    )
+    counts = ["row_count", *[f"null_{c}" for c in MANDATORY_COLUMNS]]
+    return files.join(per_file, "file_id", "left").select(
+        "file_id",
+        "source_file",
+        "file_kind",
+        "batch_date",
+        "arrived_at",
+        F.datediff(F.to_date("arrived_at"), F.col("batch_date")).alias("arrival_lag_days"),
+        "missing_columns",
+        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in counts],
+    )
+
+
 # ---------------------------------------------------------------- type inference
 
 

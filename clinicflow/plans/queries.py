@@ -84,6 +84,12 @@ def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.infer_column_types(area.day_rows, area.day_files)
 
 
+def feed_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: kind, arrival lag, data lines, missing header columns, typed nulls."""
+    area = LandingArea(spark, tables_dir)
+    return quality.feed_quality_by_file(area.manifest, area.rows)
+
+
 # ---------------------------------------------------------------- validation and cleaning
 
 

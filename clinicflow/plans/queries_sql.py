@@ -315,6 +315,53 @@ FROM names n LEFT JOIN types t ON n.batch_date = t.batch_date AND n.column_name
 """
 )
 
+FEED_QUALITY_BY_FILE_SQL = r"""
+WITH files AS (
+  SELECT file_id, source_file, arrived_at, header, regexp_extract(source_file, '[^/]*$') AS name
+  FROM landing_files
+),
+typed AS (
+  SELECT file_id, patient_id,
+         CASE WHEN regexp_full_match(regexp_replace(age, '^\s+|\s+$', '', 'g'),
+                                     '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
+              THEN try_cast(trunc(try_cast(regexp_replace(age, '^\s+|\s+$', '', 'g') AS DOUBLE)) AS INTEGER)
+         END AS age,
+         gender, diagnosis_code, diagnosis_description,
+         CASE WHEN regexp_full_match(diagnosis_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(diagnosis_date, '%Y-%m-%d')::DATE END AS diagnosis_date
+  FROM encounter_rows
+),
+per_file AS (
+  SELECT file_id, count(*) AS row_count,
+         count(*) FILTER (WHERE patient_id IS NULL) AS null_patient_id,
+         count(*) FILTER (WHERE age IS NULL) AS null_age,
+         count(*) FILTER (WHERE gender IS NULL) AS null_gender,
+         count(*) FILTER (WHERE diagnosis_code IS NULL) AS null_diagnosis_code,
+         count(*) FILTER (WHERE diagnosis_description IS NULL) AS null_diagnosis_description,
+         count(*) FILTER (WHERE diagnosis_date IS NULL) AS null_diagnosis_date
+  FROM typed GROUP BY file_id
+)
+SELECT f.file_id, f.source_file,
+       CASE WHEN regexp_full_match(name, 'health_data_[0-9]{8}\.csv') THEN 'day'
+            WHEN regexp_full_match(name, 'health_data_[0-9]{8}_resend\.csv') THEN 'resend'
+            WHEN regexp_full_match(name, 'health_data_[0-9]{8}\.csv\.part') THEN 'partial'
+            ELSE 'other' END AS file_kind,
+       try_strptime(regexp_extract(name, '^health_data_([0-9]{8})', 1), '%Y%m%d')::DATE AS batch_date,
+       f.arrived_at,
+       CAST(date_diff('day', try_strptime(regexp_extract(name, '^health_data_([0-9]{8})', 1), '%Y%m%d')::DATE,
+                      CAST(timezone('UTC', f.arrived_at) AS DATE)) AS INTEGER) AS arrival_lag_days,
+       list_filter(['patient_id', 'age', 'gender', 'diagnosis_code', 'diagnosis_description', 'diagnosis_date'],
+                   lambda c: NOT list_contains(string_split(f.header, ','), c)) AS missing_columns,
+       coalesce(p.row_count, 0)::BIGINT AS row_count,
+       coalesce(p.null_patient_id, 0)::BIGINT AS null_patient_id,
+       coalesce(p.null_age, 0)::BIGINT AS null_age,
+       coalesce(p.null_gender, 0)::BIGINT AS null_gender,
+       coalesce(p.null_diagnosis_code, 0)::BIGINT AS null_diagnosis_code,
+       coalesce(p.null_diagnosis_description, 0)::BIGINT AS null_diagnosis_description,
+       coalesce(p.null_diagnosis_date, 0)::BIGINT AS null_diagnosis_date
+FROM files f LEFT JOIN per_file p ON f.file_id = p.file_id
+"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 REFERENCE_SQL = {
     "check_required_columns": CHECK_REQUIRED_COLUMNS_SQL,
@@ -337,4 +384,5 @@ REFERENCE_SQL = {
     "read_daily_file": READ_DAILY_FILE_SQL,
     "read_history_files": READ_HISTORY_FILES_SQL,
     "infer_column_types": INFER_COLUMN_TYPES_SQL,
+    "feed_quality_by_file": FEED_QUALITY_BY_FILE_SQL,
 }
