@@ -309,7 +309,10 @@ def feed_quality_by_file(manifest: DataFrame, rows: DataFrame) -> DataFrame:
         "file_kind",
         "batch_date",
         "arrived_at",
-        F.datediff(F.to_date("arrived_at"), F.col("batch_date")).alias("arrival_lag_days"),
+        # Arrival day in UTC, whatever the session time zone.
+        F.datediff(
+            F.to_date(F.to_utc_timestamp("arrived_at", F.current_timezone())), F.col("batch_date")
+        ).alias("arrival_lag_days"),
         "missing_columns",
         *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in counts],
     )
