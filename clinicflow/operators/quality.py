@@ -340,7 +340,3 @@ def infer_column_types(raw: DataFrame, files: DataFrame) -> DataFrame:
         "batch_date", "column_name", F.coalesce("inferred_type", F.lit("string")).alias("inferred_type")
     )
 
-
-def null_count_columns() -> list[Column]:
-    """Struct fields of the null-count record, in mandatory order."""
-    return [F.col(f"columns_with_null_count.{c}") for c in MANDATORY_COLUMNS]

@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.functions.parsing import day_file_date, delivered_file_date, file_name
+from clinicflow.functions.parsing import day_file_date, delivered_file_date
 from clinicflow.schema import TEXT_COLUMNS
 
 
@@ -138,7 +138,3 @@ def read_marker(spark: SparkSession, path: str) -> tuple[str, dt.date]:
         raise ValueError(f"no progress record at {path}")
     return row["file_path"], parse_batch_date(row["file_date"])
 
-
-def file_names(files: DataFrame) -> DataFrame:
-    """Manifest records with the bare file name added."""
-    return files.withColumn("file_name", file_name("source_file"))
