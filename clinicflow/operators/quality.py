@@ -87,6 +87,15 @@ def failed_batches(files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- typing
 
 
+def as_batch(df: DataFrame, batch_date) -> DataFrame:
+    """Tag a frame read from one day's files with its batch date.
+
+    Every operator keys its statistics by ``batch_date``; a single day's rows
+    only need this column to go through them.
+    """
+    return df.withColumn("batch_date", F.lit(batch_date).cast("date"))
+
+
 def cast_to_schema(raw: DataFrame, by: Iterable[str] = ("batch_date",)) -> DataFrame:
     """Type the six mandatory columns and drop every other column.
 
