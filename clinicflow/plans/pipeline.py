@@ -135,8 +135,6 @@ class EncounterPipeline:
         cheaper at scale than holding every row in executor storage.
         """
         report = quality.cleaning_report(typed, files, self.min_copies)
-        self.targets.write_batches(CLEANING_REPORT, report, key=["batch_date"])
-
         valid = [d for d in scope if d not in failed]
         kept = quality.drop_missing_ids(typed).where(F.col("batch_date").isin(valid))
         stats = quality.imputation_stats(kept).persist()
@@ -145,20 +143,23 @@ class EncounterPipeline:
             with_clean_rows = {r["batch_date"] for r in stats.select("batch_date").collect()}
             empty = sorted(failed | {d for d in valid if d not in with_clean_rows})
             outputs = {
-                GENDER_RATIO: (reports.disease_gender_ratio(clean), ["batch_date", "diagnosis_code"]),
-                COMMON_DISEASES: (reports.disease_frequency(clean), ["batch_date", "disease"]),
+                CLEANING_REPORT: (report, [], ["batch_date"]),
+                GENDER_RATIO: (reports.disease_gender_ratio(clean), empty, ["batch_date", "diagnosis_code"]),
+                COMMON_DISEASES: (reports.disease_frequency(clean), empty, ["batch_date", "disease"]),
                 AGE_CATEGORY: (
                     reports.age_band_counts(clean),
+                    empty,
                     ["batch_date", "age_group", "diagnosis_description", "diagnosis_code"],
                 ),
-                SENIOR_FLAG: (reports.senior_flag_rows(clean), None),
+                SENIOR_FLAG: (reports.senior_flag_rows(clean), empty, None),
             }
-            # The four report writes are independent jobs, submitted together
-            # so small batches do not leave the cluster idle between commits.
+            # The five writes are independent jobs, submitted together so small
+            # batches do not leave the cluster idle between commits.  Any
+            # failure is raised before the trend or the marker moves.
             with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
                 futures = [
-                    pool.submit(self.targets.write_batches, name, df, empty, key)
-                    for name, (df, key) in outputs.items()
+                    pool.submit(self.targets.write_batches, name, df, gone, key)
+                    for name, (df, gone, key) in outputs.items()
                 ]
                 for f in futures:
                     f.result()
