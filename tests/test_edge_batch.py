@@ -6,7 +6,7 @@ import pytest
 
 from clinicflow.operators import quality, reports
 from clinicflow.plans import queries
-from landing_builder import EDGE_ROWS, write_landing
+from landing_builder import EDGE_ROWS, row, write_landing
 
 D = dt.date(2023, 8, 1)
 
@@ -101,3 +101,37 @@ def test_report_counts_sum_to_clean_rows(spark, edge):
 def test_missing_columns_raise_naming_all():
     with pytest.raises(quality.MissingColumnsError, match="age, gender"):
         quality.require_columns(["patient_id", "diagnosis_code", "diagnosis_description", "diagnosis_date"])
+
+
+def test_all_null_ages_and_dates_stay_null(spark, tmp_path):
+    rows = [row(f"N{i}", None if i % 2 else "unknown", "M", "D1", "X", None if i % 2 else "2024-02-30") for i in range(4)]
+    tables = write_landing(spark, str(tmp_path / "nulls"), [{"name": "health_data_20230801.csv", "rows": rows}])
+    med = queries.impute_median_age(spark, tables).collect()[0]
+    assert (med["median_age"], med["fill_age"], med["filled_rows"]) == (None, None, 0)
+    latest = queries.impute_latest_date(spark, tables).collect()[0]
+    assert (latest["latest_date"], latest["filled_rows"]) == (None, 0)
+    clean = queries.clean_encounters(spark, tables).collect()
+    assert len(clean) == 4 and all(r["age"] is None and r["diagnosis_date"] is None for r in clean)
+    assert {r["age_group"] for r in queries.age_bands(spark, tables).collect()} == {"minors"}
+
+
+def test_ratio_without_women_and_a_tie_at_the_cut(spark, tmp_path):
+    rows = (
+        [row(f"A{i}", "40", "M", "D1", "Alpha", "2023-08-01") for i in range(3)]
+        + [row(f"B{i}", "40", "M", "D2", "Beta", "2023-08-01") for i in range(2)]
+        + [row(f"C{i}", "40", "M", "D3", "Gamma", "2023-08-01") for i in range(2)]
+        + [row(f"D{i}", "40", "M", "D4", "Delta", "2023-08-01") for i in range(2)]
+        + [row(f"M{i}", "40", "M", "D5", "Ratio", "2023-08-01") for i in range(23)]
+        + [row(f"F{i}", "40", "F", "D5", "Ratio", "2023-08-01") for i in range(40)]
+    )
+    tables = write_landing(spark, str(tmp_path / "tie"), [{"name": "health_data_20230801.csv", "rows": rows}])
+    ratios = {r["diagnosis_code"]: r["ratio"] for r in queries.disease_gender_ratio(spark, tables).collect()}
+    assert ratios["D1"] is None and ratios["D5"] == 0.58
+    top = sorted((r["rank"], r["disease"]) for r in queries.top_diseases(spark, tables).collect())
+    assert top == [(1, "Ratio"), (2, "Alpha"), (3, "Beta")]
+
+
+def test_decimal_age_truncates_and_counts(spark, tmp_path):
+    rows = [row("X1", "41.7", "F", "D1", "X", "2023-08-01"), row("X2", "-3.9", "F", "D1", "X", "2023-08-01")]
+    tables = write_landing(spark, str(tmp_path / "dec"), [{"name": "health_data_20230801.csv", "rows": rows}])
+    assert sorted(r["age"] for r in queries.cast_to_schema(spark, tables).collect()) == [-3, 41]
