@@ -35,11 +35,12 @@ def work_root(spark: SparkSession, name: str) -> str:
     ``spark.checkpoint.dir`` names the cluster's shared folder; when it is unset
     the warehouse folder is used instead.  Never a machine-local temp folder.
     """
-    base = (
-        spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    try:
+        base = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) expose only the conf.
+        base = None
+    base = base or spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/clinicflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
