@@ -7,9 +7,10 @@ single CSV read would bind columns by position and shift values.  Instead:
 * the manifest lists every ``*.csv*`` file with its size-free metadata
   (``binaryFile`` without its content column) and reads each file's first line
   as its header, all as distributed Spark jobs;
-* files are grouped by header (a handful of distinct headers), each group is
-  read with its own header names, and the groups are unioned by name, so a
-  column missing from a file is null and values never move.
+* all files are read in one pass with positional columns; each row meets its
+  file's header through a join, and every column takes its value from the
+  position its name has in that header, so a column missing from a file is
+  null and values never move.
 
 The result has the same shape as the landing tables, so every job in
 clinicflow runs on it unchanged.
@@ -17,11 +18,10 @@ clinicflow runs on it unchanged.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow.functions.parsing import header_fields
 from clinicflow.schema import TEXT_COLUMNS
 from clinicflow.sinks.csv_files import READ_OPTIONS
 
@@ -60,41 +60,41 @@ def scan_manifest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def scan_rows(spark: SparkSession, manifest: DataFrame) -> DataFrame:
-    """Rows of every manifest file, bound to columns by each file's own header.
+def scan_rows(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
+    """Rows of every landing file, bound to columns by each file's own header.
 
-    The distinct headers and the paths of each header group are listed on the
-    driver, as Spark does for any file read.
+    All files are read in one pass with positional columns (the CSV reader
+    drops each file's header line); joining the manifest gives every row its
+    file's header, and each text column takes the position its name has there.
+    No file list passes through the driver beyond Spark's own listing.
     """
-    groups: dict[str, list[str]] = {}
-    for r in manifest.select("header", "source_file").collect():
-        groups.setdefault(r["header"], []).append(r["source_file"])
-    parts = []
-    for header, paths in groups.items():
-        names = header.split(",") if header else []
-        if not names or len(set(names)) != len(names):
-            continue
-        schema = ", ".join(f"`{n}` string" for n in names)
-        df = (
-            spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"})
-            .schema(schema)
-            .csv(paths)
-            .select(
-                F.col("_metadata.file_path").alias("source_file"),
-                *[
-                    (F.col(f"`{c}`") if c in names else F.lit(None).cast("string")).alias(c)
-                    for c in TEXT_COLUMNS
-                ],
-            )
-        )
-        parts.append(df)
-    if not parts:
+    width = manifest.select(F.max(F.size(header_fields("header")))).first()[0] or 0
+    if width == 0:
         return spark.createDataFrame([], "file_id bigint, " + ", ".join(f"{c} string" for c in TEXT_COLUMNS))
-    rows = reduce(DataFrame.unionByName, parts)
-    return rows.select(F.xxhash64("source_file").alias("file_id"), *TEXT_COLUMNS)
+    positional = ", ".join(f"_c{i} string" for i in range(width))
+    data = (
+        spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"})
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", LANDING_GLOB)
+        .schema(positional)
+        .csv(root)
+        .select(F.col("_metadata.file_path").alias("source_file"), *[f"_c{i}" for i in range(width)])
+    )
+    joined = data.join(manifest.select("source_file", "file_id", "header"), "source_file")
+    names = header_fields("header")
+
+    def by_name(c: str):
+        pos = F.array_position(names, F.lit(c))
+        value = None
+        for i in range(width):
+            cond = pos == i + 1
+            value = F.when(cond, F.col(f"_c{i}")) if value is None else value.when(cond, F.col(f"_c{i}"))
+        return value.alias(c)
+
+    return joined.select("file_id", *[by_name(c) for c in TEXT_COLUMNS])
 
 
 def scan_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The (manifest, rows) pair of a landing folder of CSV files."""
     manifest = scan_manifest(spark, root)
-    return manifest, scan_rows(spark, manifest)
+    return manifest, scan_rows(spark, root, manifest)
