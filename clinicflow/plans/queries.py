@@ -99,44 +99,53 @@ def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cast_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-file rows with the six mandatory columns typed; junk values become null."""
     return LandingArea(spark, tables_dir).typed
 
 
 def count_duplicate_groups(spark: SparkSession, tables_dir: str, min_copies: int = quality.DEFAULT_MIN_COPIES) -> DataFrame:
+    """Per batch: distinct typed rows occurring at least ``min_copies`` times (rows are kept)."""
     area = LandingArea(spark, tables_dir)
     return quality.count_duplicate_groups(area.typed, area.batches, min_copies)
 
 
 def profile_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: typed nulls per mandatory column, before any repair."""
     area = LandingArea(spark, tables_dir)
     return quality.profile_nulls(area.typed, area.batches)
 
 
 def drop_missing_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows that have a patient id, repeats kept."""
     return LandingArea(spark, tables_dir).kept
 
 
 def impute_median_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: exact median age of rows with an id, its truncation and how many ages it fills."""
     area = LandingArea(spark, tables_dir)
     return quality.impute_median_age(area.kept, area.batches)
 
 
 def impute_latest_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: latest diagnosis date of rows with an id and how many dates it fills."""
     area = LandingArea(spark, tables_dir)
     return quality.impute_latest_date(area.kept, area.batches)
 
 
 def approx_median_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: an approximate median age with a bounded rank error, for very large batches."""
     area = LandingArea(spark, tables_dir)
     return quality.approx_median_age(area.kept, area.batches)
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: missing mandatory columns, duplicate groups and null counts, nested."""
     area = LandingArea(spark, tables_dir)
     return quality.cleaning_report(area.typed, area.day_files)
 
 
 def clean_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned batch every report reads: rows with an id, ages and dates filled per batch."""
     return LandingArea(spark, tables_dir).clean
 
 
@@ -144,30 +153,37 @@ def clean_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gender_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows per batch and code, with one count column for men and one for women."""
     return reports.gender_pivot(LandingArea(spark, tables_dir).clean)
 
 
 def disease_gender_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Male-to-female ratio per batch and code, to show which diseases lean to one gender."""
     return reports.disease_gender_ratio(LandingArea(spark, tables_dir).clean)
 
 
 def disease_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows per batch and disease description, most frequent first."""
     return reports.order_disease_frequency(reports.disease_frequency(LandingArea(spark, tables_dir).clean))
 
 
 def top_diseases(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k most common diseases per batch, ties broken by name."""
     return reports.top_diseases(LandingArea(spark, tables_dir).clean, k)
 
 
 def age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned row labelled with its age band."""
     return reports.age_bands(LandingArea(spark, tables_dir).clean)
 
 
 def age_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows per batch, age band, description and code: the age profile of each disease."""
     return reports.order_age_band_counts(reports.age_band_counts(LandingArea(spark, tables_dir).clean))
 
 
 def senior_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned row flagged Y when the patient is 60 or older, oldest first, for follow-up lists."""
     return reports.order_senior_flag(reports.senior_flag_rows(LandingArea(spark, tables_dir).clean))
 
 
