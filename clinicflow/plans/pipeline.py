@@ -112,9 +112,10 @@ class EncounterPipeline:
 
     def archive(self, files: DataFrame, scope: list[dt.date]) -> None:
         """Archive the scope's raw rows and store their per-batch weekday counts."""
-        raw = landing.rows_of(files, self.rows, prune=True).select(*ARCHIVE_SCHEMA.fieldNames())
+        ids = landing.pruning_ids(files)
+        raw = landing.rows_of(files, self.rows, prune=ids).select(*ARCHIVE_SCHEMA.fieldNames())
         # Per-batch line counts read only the file_id column of the rows.
-        counted = landing.rows_of(files, self.rows.select("file_id"), prune=True).groupBy("batch_date").count()
+        counted = landing.rows_of(files, self.rows.select("file_id"), prune=ids).groupBy("batch_date").count()
         with_rows = {r["batch_date"] for r in counted.collect()}
         empty = [d for d in scope if d not in with_rows]
         self.targets.write_batches(RAW_ARCHIVE, raw, empty_batches=empty)

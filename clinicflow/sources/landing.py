@@ -79,22 +79,28 @@ def history_files(manifest: DataFrame) -> DataFrame:
 MAX_PRUNING_IDS = 10_000
 
 
-def rows_of(files: DataFrame, rows: DataFrame, prune: bool = False) -> DataFrame:
+def pruning_ids(files: DataFrame) -> list[int] | None:
+    """The file ids of ``files`` when there are few enough to filter a scan by."""
+    ids = [r["file_id"] for r in files.select("file_id").limit(MAX_PRUNING_IDS + 1).collect()]
+    return ids if len(ids) <= MAX_PRUNING_IDS else None
+
+
+def rows_of(files: DataFrame, rows: DataFrame, prune: bool | list[int] | None = False) -> DataFrame:
     """Data lines of the given files: batch_date, source_file and the text columns.
 
     The manifest side is small per batch but grows with the number of feeds, so
     no broadcast is forced: adaptive execution broadcasts it when its measured
     size allows and keeps a shuffle join (with skew splitting) beyond that.
 
-    With ``prune``, the ids of ``files`` (when there are at most
-    ``MAX_PRUNING_IDS``) also become a filter on the rows scan.  Rows are stored
-    in arrival order, so Parquet row-group statistics on ``file_id`` then skip
-    everything but the wanted files: a daily run reads one day, not the history.
+    With ``prune=True``, the ids of ``files`` (when there are at most
+    ``MAX_PRUNING_IDS``) also become a filter on the rows scan; a list passes
+    ids already looked up.  Rows are stored in arrival order, so Parquet
+    row-group statistics on ``file_id`` then skip everything but the wanted
+    files: a daily run reads one day, not the history.
     """
-    if prune:
-        ids = [r["file_id"] for r in files.select("file_id").limit(MAX_PRUNING_IDS + 1).collect()]
-        if len(ids) <= MAX_PRUNING_IDS:
-            rows = rows.where(F.col("file_id").isin(ids))
+    ids = pruning_ids(files) if prune is True else (prune if isinstance(prune, list) else None)
+    if ids is not None:
+        rows = rows.where(F.col("file_id").isin(ids))
     cols = [F.col(c) for c in TEXT_COLUMNS if c in rows.columns]
     cols += [F.lit(None).cast("string").alias(c) for c in TEXT_COLUMNS if c not in rows.columns]
     return rows.join(files.select("file_id", "batch_date", "source_file"), "file_id").select(
