@@ -133,4 +133,4 @@ def merge_weekday_counts(per_batch: DataFrame) -> DataFrame:
 
 
 def order_weekday_trend(trend: DataFrame) -> DataFrame:
-    return trend.orderBy(F.desc("count"), "dayofweek", F.asc_nulls_last("diagnosis_description"))
+    return trend.orderBy(F.desc("count"), F.asc_nulls_last("dayofweek"), F.asc_nulls_last("diagnosis_description"))

@@ -169,7 +169,7 @@ def disease_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_diseases(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The k most common diseases per batch, ties broken by name."""
-    return reports.top_diseases(LandingArea(spark, tables_dir).clean, k)
+    return reports.top_diseases(LandingArea(spark, tables_dir).clean, k).orderBy("batch_date", "rank")
 
 
 def age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:

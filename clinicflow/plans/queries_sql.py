@@ -206,6 +206,7 @@ SELECT batch_date, rank, disease, count FROM (
   FROM (SELECT batch_date, diagnosis_description AS disease, count(*)::BIGINT AS count
         FROM clean GROUP BY batch_date, diagnosis_description))
 WHERE rank <= 3
+ORDER BY batch_date, rank
 """
 )
 
@@ -225,7 +226,8 @@ AGE_BAND_COUNTS_SQL = with_base(
 SELECT batch_date, age_group, diagnosis_description, diagnosis_code, count(*)::BIGINT AS count
 FROM (SELECT *, {AGE_GROUP_CASE} AS age_group FROM clean)
 GROUP BY batch_date, age_group, diagnosis_description, diagnosis_code
-ORDER BY batch_date, age_group, count DESC
+ORDER BY batch_date, age_group, count DESC, diagnosis_description ASC NULLS LAST,
+         diagnosis_code ASC NULLS LAST
 """
 )
 
@@ -267,7 +269,7 @@ FROM (SELECT diagnosis_description,
                   THEN try_strptime(diagnosis_date, '%Y-%m-%d')::DATE END AS d
       FROM history)
 GROUP BY ALL
-ORDER BY count DESC, dayofweek
+ORDER BY count DESC, dayofweek ASC NULLS LAST, diagnosis_description ASC NULLS LAST
 """
 )
 
