@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow.operators import quality, reports
 from clinicflow.schema import TEXT_COLUMNS
@@ -73,9 +74,23 @@ def read_history_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def preview_rows(spark: SparkSession, tables_dir: str, batch_date: str | dt.date | None = None, n: int = 5) -> DataFrame:
-    """The first ``n`` raw rows of one batch date's day files, for inspection."""
-    return read_daily_file(spark, tables_dir, batch_date).limit(n)
+def preview_rows(
+    spark: SparkSession,
+    tables_dir: str,
+    batch_date: str | dt.date | None = None,
+    n: int = 5,
+    repeatable: bool = False,
+) -> DataFrame:
+    """The first ``n`` raw rows of one batch date's day files, for inspection.
+
+    Any ``n`` rows by default (the cheapest: a limit stops the scan early);
+    with ``repeatable`` the rows first in column order, which Spark plans as a
+    top-n per partition rather than a full sort.
+    """
+    rows = read_daily_file(spark, tables_dir, batch_date)
+    if repeatable:
+        rows = rows.orderBy(*[F.asc_nulls_last(c) for c in rows.columns])
+    return rows.limit(n)
 
 
 def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
