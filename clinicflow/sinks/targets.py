@@ -136,10 +136,17 @@ class Targets:
                 self._writer(empty).mode("overwrite").save(folder)
 
     def _exists(self, path: str) -> bool:
-        """Whether a folder exists (a metadata call on the driver)."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        """Whether a folder may exist (a metadata call on the driver).
+
+        Without a local SparkContext (Spark Connect) the answer is always yes,
+        which only costs an overwrite that was not needed.
+        """
+        try:
+            sc = self.spark.sparkContext
+            hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+            fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
+        except Exception:
+            return True
         return bool(fs.exists(hadoop_path))
 
     def write_whole(self, name: str, df: DataFrame, key: Iterable[str] | None = None) -> None:
