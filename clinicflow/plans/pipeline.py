@@ -48,6 +48,8 @@ from clinicflow.sources import landing
 
 MARKER = "_ingest_marker"
 REPORT_TARGETS = (GENDER_RATIO, COMMON_DISEASES, AGE_CATEGORY, SENIOR_FLAG)
+# Stored per-batch weekday counts are unique on these columns.
+TREND_COUNT_KEY = ["batch_date", "diagnosis_description", "dayofweek"]
 
 
 class MarkerStore:
@@ -121,7 +123,9 @@ class EncounterPipeline:
         self.targets.write_batches(RAW_ARCHIVE, raw, empty_batches=empty)
         archived = self.archived(scope)
         counts = reports.weekday_counts(quality.cast_to_schema(archived), by=["batch_date"])
-        self.targets.write_batches(TREND_COUNTS, counts, empty_batches=empty)
+        self.targets.write_batches(
+            TREND_COUNTS, counts, empty_batches=empty, key=TREND_COUNT_KEY, always_replace=True
+        )
 
     def archived(self, scope: Iterable[dt.date]) -> DataFrame:
         """Archived rows of the scope (partition-pruned read)."""
@@ -270,7 +274,9 @@ class EncounterPipeline:
         files = self.day_files()
         scope = self.dates_with_files()
         typed = quality.cast_to_schema(landing.rows_of(files, self.rows))
-        self.targets.write_batches(TREND_COUNTS, reports.weekday_counts(typed, by=["batch_date"]))
+        self.targets.write_batches(
+            TREND_COUNTS, reports.weekday_counts(typed, by=["batch_date"]), key=TREND_COUNT_KEY, always_replace=True
+        )
         failed = {r["batch_date"] for r in quality.failed_batches(files).collect()}
         self.publish(typed, files, scope, failed)
         return self.summary(scope, with_archive=False)

@@ -108,21 +108,24 @@ class Targets:
         df: DataFrame,
         empty_batches: Iterable[dt.date] = (),
         key: Iterable[str] | None = None,
+        always_replace: bool = False,
     ) -> None:
         """Write a per-batch target; in replace mode only the batches present change.
 
         ``empty_batches`` lists batches the caller knows to have no rows in
         ``df`` this time; in replace mode their earlier rows are removed.
+        ``always_replace`` replaces by batch even in append mode, for internal
+        stores whose rows must never be counted twice.
         """
         if self.is_document_store:
-            self._write_documents(name, df, key)
+            self._write_documents(name, df, key, always_replace)
             return
         # Rows of a batch go to the same writer task unless the batch is large,
         # in which case adaptive execution splits it: few files per batch,
         # and no single task writes a batch holding a third of the data.
         balanced = df.hint("rebalance", "batch_date")
         w = self._writer(balanced).partitionBy("batch_date")
-        if self.mode == "append":
+        if self.mode == "append" and not always_replace:
             w.mode("append").save(self.path(name))
             return
         w.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(name))
@@ -156,10 +159,12 @@ class Targets:
             return
         self._writer(df).mode("overwrite" if self.mode == "replace" else "append").save(self.path(name))
 
-    def _write_documents(self, name: str, df: DataFrame, key: Iterable[str] | None) -> None:
+    def _write_documents(
+        self, name: str, df: DataFrame, key: Iterable[str] | None, always_replace: bool = False
+    ) -> None:
         docs = with_document_ids(df, key)
         w = self._writer(docs).option("collection", name)
-        if self.mode == "replace":
+        if self.mode == "replace" or always_replace:
             w = w.option("operationType", "replace").option("idFieldList", "_id").option("upsertDocument", "true")
         w.mode("append").save()
 
