@@ -177,16 +177,6 @@ def cleaning_report(
     )
 
 
-def flatten_cleaning_report(report: DataFrame) -> DataFrame:
-    """The report with its array joined by ',' and its struct spread into columns."""
-    return report.select(
-        "batch_date",
-        F.array_join("missing_columns", ",").alias("missing_columns"),
-        "duplicate_records",
-        *[F.col(f"columns_with_null_count.{c}").alias(f"null_{c}") for c in MANDATORY_COLUMNS],
-    )
-
-
 # ---------------------------------------------------------------- cleaning
 
 

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinicflow.schema import RUN_SUMMARY_SCHEMA
 
 FILE_FORMATS = ("parquet", "json")
 DOCUMENT_FORMATS = ("mongodb",)
@@ -206,6 +205,3 @@ class Targets:
             F.lit(name).alias("output"), F.lit(None).cast("date").alias("batch_date"), "row_count"
         )
 
-
-def empty_summary(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RUN_SUMMARY_SCHEMA)
