@@ -58,3 +58,17 @@ def test_scan_binds_by_header_and_keeps_values(spark, tmp_path):
     assert summary[("cleaning_report", dt.date(2024, 1, 2))] == 1
     assert summary[("senior_citizen_flag_data", dt.date(2024, 1, 2))] == 0
     assert targets.read(RAW_ARCHIVE, ARCHIVE_SCHEMA).count() == 5
+
+
+def test_day_manifest_reads_only_its_files(spark, tmp_path):
+    root = tmp_path / "landing"
+    header = "patient_id,age,gender,diagnosis_code,diagnosis_description,diagnosis_date\n"
+    _write(root / "feed_000", "health_data_20240101.csv", header + "P1,40,M,A1,X,2024-01-01\n")
+    _write(root / "feed_000", "health_data_20240102.csv", header + "P2,50,F,A1,X,2024-01-02\n")
+    from clinicflow.sources.csv_landing import scan_manifest, scan_rows
+
+    day = scan_manifest(spark, str(root), name_glob="health_data_20240102.csv")
+    rows = scan_rows(spark, str(root), day)
+    assert [r["patient_id"] for r in rows.collect()] == ["P2"]
+    csv_inputs = [f for f in rows.inputFiles() if ".csv" in f]
+    assert csv_inputs and all("20240102" in f for f in csv_inputs)
