@@ -80,9 +80,46 @@ SELECT * FROM trend
 """
 )
 
+
+def _scoped(scope_sql: str) -> str:
+    """Per-target counts for a set of batch dates processed into empty targets.
+
+    Only those batches are archived, so the trend covers their rows alone.
+    """
+    return with_base(
+        _PER_TARGET
+        + f"""
+, scope AS ({scope_sql}),
+scoped_trend AS (
+  SELECT 'disease_trend_over_the_week_data' AS output, NULL::DATE AS batch_date,
+         count(*)::BIGINT AS row_count
+  FROM (SELECT DISTINCT diagnosis_description, dayofweek(diagnosis_date) FROM typed
+        WHERE batch_date IN (SELECT batch_date FROM scope))
+)
+SELECT t.output, s.batch_date, coalesce(c.n, 0)::BIGINT AS row_count
+FROM targets t CROSS JOIN scope s
+LEFT JOIN counts c ON c.output = t.output AND c.batch_date = s.batch_date
+UNION ALL
+SELECT * FROM scoped_trend
+"""
+    )
+
+
+# The next batch date to process, from the progress record.
+_MARKER_DATE = "(SELECT strptime(file_date, '%Y%m%d')::DATE FROM ingest_marker)"
+
+DAILY_ENCOUNTER_RUN_SQL = _scoped(f"SELECT batch_date FROM batches WHERE batch_date = {_MARKER_DATE}")
+
+REPROCESS_BATCH_SQL = DAILY_ENCOUNTER_RUN_SQL
+
+RESUME_FROM_MARKER_SQL = _scoped(f"SELECT batch_date FROM batches WHERE batch_date >= {_MARKER_DATE}")
+
 REFERENCE_SQL = {
     "archive_raw_rows": ARCHIVE_RAW_ROWS_SQL,
     "export_daily_csv": EXPORT_DAILY_CSV_SQL,
     "backfill_all_days": BACKFILL_ALL_DAYS_SQL,
     "publish_reports": PUBLISH_REPORTS_SQL,
+    "daily_encounter_run": DAILY_ENCOUNTER_RUN_SQL,
+    "reprocess_batch": REPROCESS_BATCH_SQL,
+    "resume_from_marker": RESUME_FROM_MARKER_SQL,
 }
