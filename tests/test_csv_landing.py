@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from clinicflow.plans import queries
 from clinicflow.plans.pipeline import EncounterPipeline
 from clinicflow.schema import RAW_ARCHIVE, ARCHIVE_SCHEMA
 from clinicflow.sinks.targets import Targets
