@@ -1,5 +1 @@
-"""Readers: the landing tables and headered CSV files."""
-
-from clinicflow.schema import TEXT_COLUMNS
-
-__all__ = ["TEXT_COLUMNS"]
+"""Readers: the landing tables and landing folders of headered CSV files."""
