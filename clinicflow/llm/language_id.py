@@ -8,21 +8,21 @@ single letters.  The mean over all words of a text decides.
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-import pickle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm.common import small_batches, table, widened
 
-#: Labelled documents per language that the model is fitted on, chosen by a hash of their id.
+#: Labelled documents per language that the model is fitted on, about, chosen by a hash of their id.
 SAMPLE_DOCS = 1000
 
 #: Most frequent pairs of language and word that the model keeps.
@@ -65,19 +65,16 @@ def _log_frequencies(counts: dict[str, Counter], languages: list[str], smoothing
 def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words: int = SAMPLE_WORDS) -> LanguageModel:
     """Fit on the columns doc_id, text and lang; rows without text or lang take no part.
 
-    At most sample_docs documents per language are used, those whose ids hash lowest, so
-    that the model does not depend on how the table is stored.
+    About sample_docs documents per language are used, those whose ids hash lowest, so that
+    the model does not depend on how the table is stored.
     """
     known = labelled.filter("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        known.select("lang", "doc_id")
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= sample_docs)
-        .select(F.col("doc_id").alias("chosen_id"))
-    )
-    words = known.join(chosen, F.col("doc_id") == F.col("chosen_id"), "left_semi").select(
-        "lang", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word")
+    sizes = known.groupBy("lang").agg((sample_docs / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    words = (
+        known.join(F.broadcast(sizes), "lang")
+        .filter(place < F.col("share"))
+        .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word"))
     )
     top = (
         words.filter("word != ''")
