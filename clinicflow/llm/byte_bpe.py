@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -42,6 +43,9 @@ MAX_PIECES = 300_000
 
 DECODE_BLOCK = 8192
 
+_NEVER = 1 << 60
+_BYTES = [bytes((b,)) for b in range(256)]
+
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """Token bytes and their ranks from the lines of a rank file."""
@@ -54,53 +58,91 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.spelling = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:size] for token in ranks for size in range(1, len(token))}
-        self.compatible = lru_cache(maxsize=200_000)(self._compatible)
+        # Token, if it is one, and whether longer tokens start so, for each start of a token.
+        longer = {token[:size] for token in ranks for size in range(1, len(token))}
+        self.spelt = {start: (ranks.get(start), start in longer) for start in longer | ranks.keys()}
+        self.edges = lru_cache(maxsize=40_000)(self._edge)
+        self.compatible = lru_cache(maxsize=100_000)(self._compatible)
         self._restart()
 
     def _restart(self) -> None:
         # A reading is (tokens not yet emitted, last token, bytes of the token being read).
-        self.readings = [[((), None, b"")]]
-        self.numbers = {tuple(self.readings[0]): 0}
+        self.readings = [(((), None, b""),)]
+        self.numbers = {self.readings[0]: 0}
         self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
         self.endings: list[tuple[int, ...]] = [()]
 
-    def _merged(self, content: bytes) -> list[bytes]:
-        """Merge the adjacent pair of lowest rank, leftmost first, until none is left."""
-        parts = [content[i : i + 1] for i in range(len(content))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks) * 2), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank >= len(self.ranks) * 2:
+    def _merges(self, content: bytes) -> dict[tuple[int, int], int]:
+        """Start and end of each part that arises when content is merged, and the part's rank.
+
+        The adjacent pair of lowest rank is merged first, of equal ones the leftmost.
+        Single bytes have rank -1.
+        """
+        ranks, cuts = self.ranks, list(range(len(content) + 1))
+        arisen = {(i, i + 1): -1 for i in range(len(content))}
+        while len(cuts) > 2:
+            found = [(ranks.get(content[a:b], _NEVER), i) for i, (a, b) in enumerate(zip(cuts, cuts[2:]))]
+            rank, at = min(found)
+            if rank == _NEVER:
                 break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+            arisen[cuts[at], cuts[at + 2]] = rank
+            del cuts[at + 1]
+        return arisen
+
+    def _edge(self, token: int, right: bool) -> list[tuple[bytes, int, int]]:
+        """Parts that lie at one end of a token in turn: bytes, rank at birth, rank at their own merge."""
+        content = self.spelling[token]
+        size = len(content)
+        parts = [(content[a:b], r) for (a, b), r in self._merges(content).items() if (b == size if right else a == 0)]
+        return [(part, born, end) for (part, born), end in zip(parts, [*(r for _, r in parts[1:]), _NEVER], strict=True)]
 
     def _compatible(self, first: int | None, second: int) -> bool:
-        right = self.spelling[second]
-        if first is None:
-            return self._merged(right) == [right]
-        left = self.spelling[first]
-        return self._merged(left + right) == [left, right]
+        """Whether two tokens stay apart when their bytes are merged together.
+
+        They don't if a part at the end of the first and one at the start of the second
+        can merge while both exist.
+        """
+        left = self.edges(first, True) if first is not None else ()
+        right = self.edges(second, False)
+        if right[-1][0] != self.spelling[second] or (left and left[-1][0] != self.spelling[first]):
+            return False
+        for a, a_born, a_end in left:
+            for b, b_born, b_end in right:
+                rank = self.ranks.get(a + b)
+                if rank is not None:
+                    when = max(rank, a_born, b_born)
+                    if when < a_end and when <= b_end:
+                        return False
+        return True
 
     def _compile(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        following = []
+        """Follow all readings by one byte; the last one always ends with a whole token."""
+        tail, spelt, following = _BYTES[byte], self.spelt, []
+        whole = None
         for waiting, last, part in self.readings[state]:
-            longer = part + bytes((byte,))
-            if longer in self.prefixes:
-                following.append((waiting, last, longer))
-            token = self.ranks.get(longer)
-            if token is not None and self.compatible(last, token):
-                following.append(((*waiting, token), token, b""))
-        agreed = os.path.commonprefix([waiting for waiting, _, _ in following])
-        following = sorted(((w[len(agreed) :], last, part) for w, last, part in following), key=lambda r: len(r[2]))
+            longer = part + tail
+            known = spelt.get(longer)
+            if known is not None:
+                token, goes_on = known
+                if goes_on:
+                    following.append((waiting, last, longer))
+                if whole is None and token is not None and self.compatible(last, token):
+                    whole = ((*waiting, token), token, b"")
+        following.append(whole)
+        agreed = 0
+        shortest = min(len(waiting) for waiting, _, _ in following)
+        while agreed < shortest and len({waiting[agreed] for waiting, _, _ in following}) == 1:
+            agreed += 1
+        if agreed:
+            following = [(waiting[agreed:], last, part) for waiting, last, part in following]
         key = tuple(following)
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.readings)
-            self.readings.append(following)
+            self.readings.append(key)
             self.steps.append({})
-            self.endings.append(next(w for w, _, part in following if not part))
-        step = self.steps[state][byte] = (number, tuple(agreed))
+            self.endings.append(key[-1][0])
+        step = self.steps[state][byte] = (number, whole[0][:agreed])
         return step
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
@@ -173,12 +215,15 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for batch in small_batches(batches, 2 << 20):
-            encoded = [coder.encode(t or "") for t in batch[text].to_pylist()]
-            columns = [pa.array(encoded, pa.list_(pa.int32())), pa.array(map(coder.decode, encoded), pa.string())]
-            yield pa.record_batch([*batch.columns, *columns], [*batch.schema.names, ids, decoded])
+        gc.disable()  # the tables have no cycles, and each collection would walk them all
+        try:
+            for batch in small_batches(batches, 2 << 20):
+                encoded = [coder.encode(t or "") for t in batch[text].to_pylist()]
+                columns = [pa.array(encoded, pa.list_(pa.int32())), pa.array(map(coder.decode, encoded), pa.string())]
+                yield pa.record_batch([*batch.columns, *columns], [*batch.schema.names, ids, decoded])
+        finally:
+            gc.enable()
 
-    schema = widened(kept, f"`{ids}` array<int>, `{decoded}` string")
     return kept.mapInArrow(encode, schema)
 
 
