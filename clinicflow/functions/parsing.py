@@ -10,15 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 # An integer: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A calendar date written yyyy-MM-dd (validity is checked by the parser).
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Surrounding white space that age parsing ignores.
 EDGE_SPACE_PATTERN = r"^\s+|\s+$"
 # Day file names: health_data_<yyyyMMdd>.csv; the digits are the batch date.
-DAY_FILE_PATTERN = r"^health_data_([0-9]{8})\.csv$"
+DAY_FILE_PATTERN = r"^health_data_([0-9]{8})\.csv\z"
 # Any delivered file name carries its batch date after health_data_.
 FILE_DATE_PATTERN = r"^health_data_([0-9]{8})"
 

@@ -13,7 +13,7 @@ does not end up in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ from clinicflow.functions.parsing import (
 from clinicflow.schema import MANDATORY_COLUMNS, TEXT_COLUMNS
 
 DEFAULT_MIN_COPIES = 3
+# Columns that the counting reports group by.
+PROFILE = ("diagnosis_code", "diagnosis_description", "gender", "age")
 
 
 class MissingColumnsError(ValueError):
@@ -185,18 +187,31 @@ def drop_missing_ids(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("patient_id").isNotNull())
 
 
+def count_profiles(kept: DataFrame, by: Sequence[str] = PROFILE) -> DataFrame:
+    """Rows counted by batch and patient profile.
+
+    ``rows`` is their number, ``undated_rows`` those without a diagnosis date, and
+    ``diagnosis_date`` the latest date among them.
+    """
+    return kept.groupBy("batch_date", *by).agg(
+        F.max("diagnosis_date").alias("diagnosis_date"),
+        F.count_if(F.col("diagnosis_date").isNull()).alias("undated_rows"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
 def imputation_stats(kept: DataFrame) -> DataFrame:
     """Per batch: exact median age, its truncation, latest date and fill counts.
 
-    ``median`` keeps a value->count map per group and merges maps map-side, so
-    its memory follows the number of distinct ages, not of rows.
+    ``kept`` holds typed rows or their counts from :func:`count_profiles`.  Rows are
+    counted by age first, so the median sees each age of a batch once.
     """
-    median = F.median("age")
-    return kept.groupBy("batch_date").agg(
-        median.cast("double").alias("median_age"),
-        F.count_if(F.col("age").isNull()).cast("bigint").alias("age_nulls"),
+    counted = kept if "undated_rows" in kept.columns else count_profiles(kept, ["age"])
+    return counted.groupBy("batch_date").agg(
+        F.percentile("age", F.lit(0.5), F.col("rows")).cast("double").alias("median_age"),
+        F.sum(F.when(F.col("age").isNull(), F.col("rows")).otherwise(0)).cast("bigint").alias("age_nulls"),
         F.max("diagnosis_date").alias("latest_date"),
-        F.count_if(F.col("diagnosis_date").isNull()).cast("bigint").alias("date_nulls"),
+        F.sum("undated_rows").cast("bigint").alias("date_nulls"),
     ).select(
         "batch_date",
         "median_age",
@@ -208,6 +223,12 @@ def imputation_stats(kept: DataFrame) -> DataFrame:
     )
 
 
+def fill_ages(counted: DataFrame, stats: DataFrame) -> DataFrame:
+    """Counts by profile with null ages filled, ready for the reports that only count."""
+    filled = F.broadcast(stats.select("batch_date", "fill_age"))
+    return counted.join(filled, "batch_date", "left").withColumn("age", F.coalesce("age", "fill_age")).drop("fill_age")
+
+
 def impute_median_age(kept: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """Per batch: median_age, fill_age and the number of rows it fills."""
     stats = imputation_stats(kept).select(
@@ -272,9 +293,9 @@ def file_kind(source_file: Column | str) -> Column:
     """'day', 'resend', 'partial' or 'other', from the file name."""
     name = F.regexp_extract(F.col(source_file) if isinstance(source_file, str) else source_file, r"[^/]*$", 0)
     return (
-        F.when(name.rlike(r"^health_data_[0-9]{8}\.csv$"), F.lit("day"))
-        .when(name.rlike(r"^health_data_[0-9]{8}_resend\.csv$"), F.lit("resend"))
-        .when(name.rlike(r"^health_data_[0-9]{8}\.csv\.part$"), F.lit("partial"))
+        F.when(name.rlike(r"^health_data_[0-9]{8}\.csv\z"), F.lit("day"))
+        .when(name.rlike(r"^health_data_[0-9]{8}_resend\.csv\z"), F.lit("resend"))
+        .when(name.rlike(r"^health_data_[0-9]{8}\.csv\.part\z"), F.lit("partial"))
         .otherwise(F.lit("other"))
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.labels import DEFAULT_AGE_BANDS, OTHER_BAND, SENIOR_AGE, age_band, ratio_half_up, senior_flag
@@ -19,13 +19,19 @@ from clinicflow.functions.labels import DEFAULT_AGE_BANDS, OTHER_BAND, SENIOR_AG
 PIVOT_GENDERS = ("M", "F")
 
 
+def _number_of_rows(clean: DataFrame) -> Column:
+    """The rows that each row of ``clean`` stands for: its count, or one."""
+    return F.col("rows") if "rows" in clean.columns else F.lit(1)
+
+
 def gender_pivot(clean: DataFrame, genders: Sequence[str] = PIVOT_GENDERS) -> DataFrame:
     """Rows per batch and diagnosis code, one count column per listed gender.
 
     The values are fixed, so this is one aggregation of conditional counts (no
     pass to discover pivot values).  A zero count is null, as in a pivot.
     """
-    counts = [F.nullif(F.count_if(F.col("gender") == F.lit(g)), F.lit(0)).cast("bigint").alias(g) for g in genders]
+    number = _number_of_rows(clean)
+    counts = [F.sum(F.when(F.col("gender") == F.lit(g), number)).cast("bigint").alias(g) for g in genders]
     return clean.groupBy("batch_date", "diagnosis_code").agg(*counts)
 
 
@@ -38,12 +44,12 @@ def disease_frequency(clean: DataFrame) -> DataFrame:
     """Rows per batch and description (as ``disease``), most frequent first."""
     return (
         clean.groupBy("batch_date", F.col("diagnosis_description").alias("disease"))
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum(_number_of_rows(clean)).cast("bigint").alias("count"))
     )
 
 
 def order_disease_frequency(freq: DataFrame) -> DataFrame:
-    return freq.orderBy("batch_date", F.desc("count"), F.asc_nulls_last("disease"))
+    return freq.orderBy(F.desc("count"), F.asc_nulls_last("disease"), "batch_date")
 
 
 def top_diseases(clean: DataFrame, k: int = 3) -> DataFrame:
@@ -75,17 +81,17 @@ def age_band_counts(
     return (
         age_bands(clean, bands, other)
         .groupBy("batch_date", "age_group", "diagnosis_description", "diagnosis_code")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum(_number_of_rows(clean)).cast("bigint").alias("count"))
     )
 
 
 def order_age_band_counts(counts: DataFrame) -> DataFrame:
     return counts.orderBy(
-        "batch_date",
         "age_group",
         F.desc("count"),
         F.asc_nulls_last("diagnosis_description"),
         F.asc_nulls_last("diagnosis_code"),
+        "batch_date",
     )
 
 

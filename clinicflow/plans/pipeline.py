@@ -55,28 +55,44 @@ TREND_COUNT_KEY = ["batch_date", "diagnosis_description", "dayofweek"]
 class MarkerStore:
     """The progress record (landing root, next batch date) kept beside the targets.
 
-    It starts from a seed table (the deployment's initial record) and is
-    rewritten, as one small Parquet file, only after a run's writes succeeded.
+    It starts from a seed: a table with the deployment's initial record, or the
+    record itself.  A record is added only after a run's writes succeeded, and the
+    newest one counts, so an interrupted write leaves the earlier progress.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed_path: str | None = None):
+    SCHEMA = "file_path string, file_date string, written_at timestamp"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        seed_path: str | None = None,
+        seed: tuple[str, dt.date] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.seed_path = seed_path
+        self.seed = seed
 
     def read(self) -> tuple[str, dt.date]:
         try:
-            return landing.read_marker(self.spark, self.path)
-        except AnalysisException:
-            if self.seed_path is None:
+            records = self.spark.read.schema(self.SCHEMA).parquet(self.path)
+            newest = records.orderBy(F.desc("written_at"), F.desc("file_date")).first()
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
                 raise
-            return landing.read_marker(self.spark, self.seed_path)
+            newest = None
+        if newest is not None:
+            return newest["file_path"], landing.parse_batch_date(newest["file_date"])
+        if self.seed is not None:
+            return self.seed
+        if self.seed_path is None:
+            raise ValueError(f"no progress record at {self.path}")
+        return landing.read_marker(self.spark, self.seed_path)
 
     def write(self, root: str, next_date: dt.date) -> None:
-        row = [(root, next_date.strftime("%Y%m%d"))]
-        self.spark.createDataFrame(row, "file_path string, file_date string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self.path)
+        row = [(root, next_date.strftime("%Y%m%d"), dt.datetime.now(dt.UTC))]
+        self.spark.createDataFrame(row, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 class EncounterPipeline:
@@ -114,13 +130,14 @@ class EncounterPipeline:
 
     def archive(self, files: DataFrame, scope: list[dt.date]) -> None:
         """Archive the scope's raw rows and store their per-batch weekday counts."""
-        ids = landing.pruning_ids(files)
-        raw = landing.rows_of(files, self.rows, prune=ids).select(*ARCHIVE_SCHEMA.fieldNames())
+        within = landing.file_id_range(files)
+        raw = landing.rows_of(files, self.rows, within).select(*ARCHIVE_SCHEMA.fieldNames())
         # Per-batch line counts read only the file_id column of the rows.
-        counted = landing.rows_of(files, self.rows.select("file_id"), prune=ids).groupBy("batch_date").count()
+        counted = landing.rows_of(files, self.rows.select("file_id"), within).groupBy("batch_date").count()
         with_rows = {r["batch_date"] for r in counted.collect()}
         empty = [d for d in scope if d not in with_rows]
-        self.targets.write_batches(RAW_ARCHIVE, raw, empty_batches=empty)
+        # The archive is read back as the input of the reports, so it never holds a batch twice.
+        self.targets.write_batches(RAW_ARCHIVE, raw, empty_batches=empty, always_replace=True)
         archived = self.archived(scope)
         counts = reports.weekday_counts(quality.cast_to_schema(archived), by=["batch_date"])
         self.targets.write_batches(
@@ -134,16 +151,16 @@ class EncounterPipeline:
     def publish(self, typed: DataFrame, files: DataFrame, scope: list[dt.date], failed: set[dt.date]) -> None:
         """Cleaning report for every batch; the four reports for valid batches; the trend.
 
-        The per-batch imputation statistics are small (one row per date) and
-        cached.  The cleaned rows are not cached: each report is a narrow plan
-        over a column-pruned scan plus the broadcast statistics, which is
-        cheaper at scale than holding every row in executor storage.
+        The rows are counted once by batch, disease, gender and age.  These counts
+        are kept, and give the medians and all reports but the senior list, which
+        needs the rows themselves.
         """
         report = quality.cleaning_report(typed, files, self.min_copies)
         valid = [d for d in scope if d not in failed]
         kept = quality.drop_missing_ids(typed).where(F.col("batch_date").isin(valid))
-        stats = quality.imputation_stats(kept).persist()
-        clean = quality.apply_imputation(kept, stats)
+        counted = quality.count_profiles(kept).persist()
+        stats = quality.imputation_stats(counted).persist()
+        clean = quality.fill_ages(counted, stats)
         try:
             with_clean_rows = {r["batch_date"] for r in stats.select("batch_date").collect()}
             empty = sorted(failed | {d for d in valid if d not in with_clean_rows})
@@ -156,7 +173,7 @@ class EncounterPipeline:
                     empty,
                     ["batch_date", "age_group", "diagnosis_description", "diagnosis_code"],
                 ),
-                SENIOR_FLAG: (reports.senior_flag_rows(clean), empty, None),
+                SENIOR_FLAG: (reports.senior_flag_rows(quality.apply_imputation(kept, stats)), empty, None),
             }
             # The five writes are independent jobs, submitted together so small
             # batches do not leave the cluster idle between commits.  Any
@@ -170,6 +187,7 @@ class EncounterPipeline:
                     f.result()
         finally:
             stats.unpersist()
+            counted.unpersist()
         self.publish_trend()
 
     def publish_trend(self) -> None:
@@ -199,11 +217,13 @@ class EncounterPipeline:
         root: str | None = None,
         raise_on_missing: bool = False,
         files: DataFrame | None = None,
+        clear_failed: bool = False,
     ) -> set[dt.date]:
         """Archive and publish a set of batch dates; return those missing columns.
 
         ``files`` are the day files to use (default: the manifest's day files
         for the scope); a batch is always processed over all its files together.
+        With ``clear_failed``, batches that lack columns also lose their earlier reports.
         """
         if files is None:
             files = self.day_files(root)
@@ -211,8 +231,7 @@ class EncounterPipeline:
         self.archive(files, scope)
         missing = {r["batch_date"]: list(r["missing_columns"]) for r in quality.failed_batches(files).collect()}
         if raise_on_missing and missing:
-            # Like a first run, a failed rerun leaves only the archive for the batch.
-            for name in BATCH_TARGETS:
+            for name in BATCH_TARGETS if clear_failed else ():
                 nothing = self.spark.createDataFrame([], REPORT_SCHEMAS[name])
                 self.targets.write_batches(name, nothing, empty_batches=set(missing))
             names = [c for c in quality.MANDATORY_COLUMNS if any(c in m for m in missing.values())]
@@ -257,12 +276,12 @@ class EncounterPipeline:
         """Replace everything one batch date holds with one daily run's result.
 
         Leaves the marker as it is.  A batch missing mandatory columns ends as
-        a daily run leaves it: archived, no reports, and the error raised.
+        a first daily run leaves it: archived, no reports, and the error raised.
         """
         d = landing.parse_batch_date(batch_date)
         root = self._marker()[0] if self.marker else None
         landing.require_day_files(self.day_files(root), d)
-        self.run_scope([d], root, raise_on_missing=True)
+        self.run_scope([d], root, raise_on_missing=True, clear_failed=True)
         return self.summary([d])
 
     def publish_all(self) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.operators import quality, reports
+from clinicflow.operators import deliveries, quality, reports
 from clinicflow.schema import TEXT_COLUMNS
 from clinicflow.sources import landing
 
@@ -207,3 +207,10 @@ def weekday_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     area = LandingArea(spark, tables_dir)
     history = quality.cast_to_schema(landing.read_history_rows(area.manifest, area.rows))
     return reports.order_weekday_trend(reports.weekday_counts(history))
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that arrived after their batch date was first published."""
+    return deliveries.late_deliveries(
+        landing.load_table(spark, tables_dir, "landing_files"), landing.load_table(spark, tables_dir, "batch_runs")
+    )

@@ -193,7 +193,7 @@ DISEASE_FREQUENCY_SQL = with_base(
     """
 SELECT batch_date, diagnosis_description AS disease, count(*)::BIGINT AS count
 FROM clean GROUP BY batch_date, diagnosis_description
-ORDER BY batch_date, count DESC, disease ASC NULLS LAST
+ORDER BY count DESC, disease ASC NULLS LAST, batch_date
 """
 )
 
@@ -226,8 +226,8 @@ AGE_BAND_COUNTS_SQL = with_base(
 SELECT batch_date, age_group, diagnosis_description, diagnosis_code, count(*)::BIGINT AS count
 FROM (SELECT *, {AGE_GROUP_CASE} AS age_group FROM clean)
 GROUP BY batch_date, age_group, diagnosis_description, diagnosis_code
-ORDER BY batch_date, age_group, count DESC, diagnosis_description ASC NULLS LAST,
-         diagnosis_code ASC NULLS LAST
+ORDER BY age_group, count DESC, diagnosis_description ASC NULLS LAST,
+         diagnosis_code ASC NULLS LAST, batch_date
 """
 )
 
@@ -388,3 +388,20 @@ REFERENCE_SQL = {
     "infer_column_types": INFER_COLUMN_TYPES_SQL,
     "feed_quality_by_file": FEED_QUALITY_BY_FILE_SQL,
 }
+
+LATE_DELIVERIES_SQL = r"""
+WITH deliveries AS (
+  SELECT file_id, source_file, arrived_at,
+         regexp_extract(source_file, '/health_data_([0-9]{8})(_resend)?\.csv$', 1) AS digits,
+         source_file LIKE '%\_resend.csv' ESCAPE '\' AS is_redelivery
+  FROM landing_files),
+published AS (SELECT * FROM batch_runs WHERE status = 'succeeded' AND finished_at IS NOT NULL),
+firsts AS (SELECT batch_date, min(finished_at) AS first_published_at FROM published GROUP BY 1)
+SELECT file_id, source_file, batch_date, is_redelivery, arrived_at, first_published_at,
+       datesub('second', first_published_at, arrived_at) AS delay_seconds,
+       (SELECT min(finished_at) FROM published p
+        WHERE p.batch_date = f.batch_date AND p.started_at >= d.arrived_at) AS recomputed_at
+FROM deliveries d JOIN firsts f ON d.digits <> '' AND strftime(f.batch_date, '%Y%m%d') = d.digits
+WHERE arrived_at > first_published_at
+"""
+REFERENCE_SQL["late_deliveries"] = LATE_DELIVERIES_SQL

@@ -45,9 +45,11 @@ def write_batches_csv(df: DataFrame, path: str, partition: str = "batch_date") -
     """Write rows as headered CSV, one folder ``<partition>=<value>`` per batch.
 
     Batches present in ``df`` are replaced; other folders stay as they are.
+    A batch's rows meet in one task unless they are many, which keeps files few.
     """
     (
-        df.write.options(**CSV_OPTIONS)
+        df.hint("rebalance", partition)
+        .write.options(**CSV_OPTIONS)
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy(partition)

@@ -31,15 +31,16 @@ DOCUMENT_FORMATS = ("mongodb",)
 def work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's targets below the session's shared checkpoint folder.
 
-    ``spark.checkpoint.dir`` names the cluster's shared folder; when it is unset
-    the warehouse folder is used instead.  Never a machine-local temp folder.
+    ``spark.checkpoint.dir`` names the cluster's shared folder; when it is unset,
+    a folder in the default file system's working directory is used, which a
+    cluster shares too.
     """
     try:
         base = spark.sparkContext.getCheckpointDir()
     except Exception:
         # Sessions without a local SparkContext (Spark Connect) expose only the conf.
         base = None
-    base = base or spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = base or spark.conf.get("spark.checkpoint.dir", None) or "spark-checkpoints"
     return f"{base.rstrip('/')}/clinicflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -154,15 +155,18 @@ class Targets:
     def write_whole(self, name: str, df: DataFrame, key: Iterable[str] | None = None) -> None:
         """Write a target that is replaced as a whole (or appended to)."""
         if self.is_document_store:
-            self._write_documents(name, df, key)
+            self._write_documents(name, df, key, whole=self.mode == "replace")
             return
         self._writer(df).mode("overwrite" if self.mode == "replace" else "append").save(self.path(name))
 
     def _write_documents(
-        self, name: str, df: DataFrame, key: Iterable[str] | None, always_replace: bool = False
+        self, name: str, df: DataFrame, key: Iterable[str] | None, always_replace: bool = False, whole: bool = False
     ) -> None:
         docs = with_document_ids(df, key)
         w = self._writer(docs).option("collection", name)
+        if whole:
+            w.mode("overwrite").save()
+            return
         if self.mode == "replace" or always_replace:
             w = w.option("operationType", "replace").option("idFieldList", "_id").option("upsertDocument", "true")
         w.mode("append").save()

@@ -26,22 +26,20 @@ from clinicflow.schema import TEXT_COLUMNS
 from clinicflow.sinks.csv_files import READ_OPTIONS
 
 LANDING_GLOB = "*.csv*"
-# Largest manifest whose files are read by path instead of scanning the folder.
-MAX_LISTED_FILES = 10_000
-
 
 def scan_manifest(spark: SparkSession, root: str, name_glob: str = LANDING_GLOB) -> DataFrame:
     """One record per landing file: file_id, source_file, arrived_at, header.
 
     ``name_glob`` narrows the files by name, for example to one day's files
-    (``health_data_20240102.csv``), so only those are listed and opened.
+    (``health_data_20240102.csv``), so only those are listed and opened.  Paths
+    are URIs as Spark reports them, with a space as ``%20``.
     """
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", name_glob)
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select(F.col("path").alias("source_file"), F.col("modificationTime").alias("arrived_at"))
+        .select(F.col("_metadata.file_path").alias("source_file"), F.col("modificationTime").alias("arrived_at"))
     )
     lines = (
         spark.read.option("recursiveFileLookup", "true")
@@ -66,28 +64,20 @@ def scan_manifest(spark: SparkSession, root: str, name_glob: str = LANDING_GLOB)
     )
 
 
-def scan_rows(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
+def scan_rows(spark: SparkSession, root: str, manifest: DataFrame, name_glob: str = LANDING_GLOB) -> DataFrame:
     """Rows of every landing file, bound to columns by each file's own header.
 
     All files are read in one pass with positional columns (the CSV reader
     drops each file's header line); joining the manifest gives every row its
     file's header, and each text column takes the position its name has there.
-    Pass a manifest of one day's files to read only those files.
+    Pass the manifest's ``name_glob`` to open only the files that it lists.
     """
     width = manifest.select(F.max(F.size(header_fields("header")))).first()[0] or 0
     if width == 0:
         return spark.createDataFrame([], "file_id bigint, " + ", ".join(f"{c} string" for c in TEXT_COLUMNS))
     positional = ", ".join(f"_c{i} string" for i in range(width))
     reader = spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"}).schema(positional)
-    # A manifest of a few files (one day's, say) is read file by file; a large
-    # one reads the whole folder and lets the join keep the manifest's files.
-    paths = [r["source_file"] for r in manifest.select("source_file").limit(MAX_LISTED_FILES + 1).collect()]
-    if len(paths) <= MAX_LISTED_FILES:
-        if not paths:
-            return spark.createDataFrame([], "file_id bigint, " + ", ".join(f"{c} string" for c in TEXT_COLUMNS))
-        data = reader.csv(paths)
-    else:
-        data = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", LANDING_GLOB).csv(root)
+    data = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob).csv(root)
     data = data.select(F.col("_metadata.file_path").alias("source_file"), *[f"_c{i}" for i in range(width)])
     joined = data.join(manifest.select("source_file", "file_id", "header"), "source_file")
     names = header_fields("header")
@@ -107,7 +97,8 @@ def scan_landing_folder(spark: SparkSession, root: str, name_glob: str = LANDING
     """The (manifest, rows) pair of a landing folder of CSV files.
 
     With ``name_glob`` only matching files are listed and read: a daily run
-    passes its day's file name and touches nothing else.
+    passes its day's file name and touches nothing else.  The manifest is kept,
+    because every later step needs it and finding the headers reads all lines.
     """
-    manifest = scan_manifest(spark, root, name_glob)
-    return manifest, scan_rows(spark, root, manifest)
+    manifest = scan_manifest(spark, root, name_glob).persist()
+    return manifest, scan_rows(spark, root, manifest, name_glob)

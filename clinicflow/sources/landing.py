@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.functions.parsing import day_file_date, delivered_file_date
@@ -75,32 +75,25 @@ def history_files(manifest: DataFrame) -> DataFrame:
     )
 
 
-# Largest number of file ids turned into a scan filter by :func:`rows_of`.
-MAX_PRUNING_IDS = 10_000
+def file_id_range(files: DataFrame) -> Column:
+    """A condition on file_id that holds for all given files, as a range for the scan."""
+    low, high = files.agg(F.min("file_id"), F.max("file_id")).first()
+    return F.lit(False) if low is None else F.col("file_id").between(low, high)
 
 
-def pruning_ids(files: DataFrame) -> list[int] | None:
-    """The file ids of ``files`` when there are few enough to filter a scan by."""
-    ids = [r["file_id"] for r in files.select("file_id").limit(MAX_PRUNING_IDS + 1).collect()]
-    return ids if len(ids) <= MAX_PRUNING_IDS else None
-
-
-def rows_of(files: DataFrame, rows: DataFrame, prune: bool | list[int] | None = False) -> DataFrame:
+def rows_of(files: DataFrame, rows: DataFrame, within: Column | None = None) -> DataFrame:
     """Data lines of the given files: batch_date, source_file and the text columns.
 
     The manifest side is small per batch but grows with the number of feeds, so
     no broadcast is forced: adaptive execution broadcasts it when its measured
     size allows and keeps a shuffle join (with skew splitting) beyond that.
 
-    With ``prune=True``, the ids of ``files`` (when there are at most
-    ``MAX_PRUNING_IDS``) also become a filter on the rows scan; a list passes
-    ids already looked up.  Rows are stored in arrival order, so Parquet
-    row-group statistics on ``file_id`` then skip everything but the wanted
-    files: a daily run reads one day, not the history.
+    ``within`` (from :func:`file_id_range`) also filters the rows scan.  Where
+    ids follow the order of arrival, Parquet row-group statistics then skip
+    everything but the wanted days.
     """
-    ids = pruning_ids(files) if prune is True else (prune if isinstance(prune, list) else None)
-    if ids is not None:
-        rows = rows.where(F.col("file_id").isin(ids))
+    if within is not None:
+        rows = rows.where(within)
     cols = [F.col(c) for c in TEXT_COLUMNS if c in rows.columns]
     cols += [F.lit(None).cast("string").alias(c) for c in TEXT_COLUMNS if c not in rows.columns]
     return rows.join(files.select("file_id", "batch_date", "source_file"), "file_id").select(
@@ -124,7 +117,7 @@ def read_daily_rows(
     d = parse_batch_date(batch_date)
     files = day_files(manifest, root).where(F.col("batch_date") == F.lit(d))
     require_day_files(files, d)
-    return rows_of(files, rows, prune=True)
+    return rows_of(files, rows, file_id_range(files))
 
 
 def read_history_rows(manifest: DataFrame, rows: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def test_day_manifest_reads_only_its_files(spark, tmp_path):
     from clinicflow.sources.csv_landing import scan_manifest, scan_rows
 
     day = scan_manifest(spark, str(root), name_glob="health_data_20240102.csv")
-    rows = scan_rows(spark, str(root), day)
+    rows = scan_rows(spark, str(root), day, name_glob="health_data_20240102.csv")
     assert [r["patient_id"] for r in rows.collect()] == ["P2"]
     csv_inputs = [f for f in rows.inputFiles() if ".csv" in f]
     assert csv_inputs and all("20240102" in f for f in csv_inputs)

@@ -42,4 +42,4 @@ def test_scans_read_only_needed_columns(spark, smallest):
 def test_daily_read_filters_the_rows_scan(spark, smallest):
     df = queries.read_daily_file(spark, smallest)
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(file_id" in text or "In(file_id" in text
+    assert "GreaterThanOrEqual(file_id" in text and "LessThanOrEqual(file_id" in text
