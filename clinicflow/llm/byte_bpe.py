@@ -224,7 +224,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "
         finally:
             gc.enable()
 
-    return kept.mapInArrow(encode, schema)
+    return kept.mapInArrow(encode, widened(kept, f"`{ids}` array<int>, `{decoded}` string"))
 
 
 def query(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -42,11 +42,10 @@ def only_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
     Repeated rows of an id become one row.  A null id counts as an id.
     """
-    missing = F.lit(-(2**63))
-    wanted = kept.select(F.coalesce("doc_id", missing).alias("_id")).distinct()
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), missing)).join(wanted, "_id", "left_semi")
-    first = F.row_number().over(Window.partitionBy("_id").orderBy("_id"))
-    return named.withColumn("_row", first).filter("_row = 1").select(*docs.columns)
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("key")
+    rows = docs.select(key, F.struct(*docs.columns).alias("row")).join(kept.select(key).distinct(), "key", "left_semi")
+    first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.withColumn("place", first).filter("place = 1").select("row.*")
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ GROUP_DOCS = 8192
 MAX_WORDS = 400_000
 
 _MARKS = ".,;:!?"
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -73,6 +75,16 @@ class _Words(dict):
         return ids
 
 
+def split_words(text: str) -> list[str]:
+    """The text between white space, as the tokenizer sees it.
+
+    Python also splits at the separators U+001C to U+001F, which are signs to the tokenizer.
+    """
+    if any(sign in text for sign in _SEPARATORS):
+        return regex.findall(r"\P{White_Space}+", text)
+    return text.split()
+
+
 @lru_cache(maxsize=1)
 def _words(tokenizer: str) -> _Words:
     from tokenizers import Tokenizer
@@ -103,7 +115,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, e
         for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = b"".join(map(words.__getitem__, (text or "").split())) + end
+                ids = b"".join(map(words.__getitem__, split_words(text or ""))) + end
                 start, tokens = 0, len(ids) // 4
                 for size in cuts(tokens, most):
                     rows.append((doc_id, start, size, zlib.crc32(ids[4 * start : 4 * (start + size)]), tokens))

@@ -18,6 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from clinicflow.llm.common import table
 
@@ -68,7 +69,7 @@ def apply_rules(urls: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFr
     return parsed.withColumns({"rule": F.coalesce(F.lit(None), *(r for r, _ in fits)), "rule_verdict": F.coalesce(F.lit(None), *verdicts)})
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _entropy(urls: pd.Series) -> pd.Series:
     def bits(url: str) -> float:
         return -sum(n / len(url) * math.log2(n / len(url)) for n in Counter(url).values())
@@ -132,11 +133,13 @@ def filter_urls(urls: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFr
     URLs that a rule decides are the labelled ones; the trees learn from them and judge the
     rest.  A null URL has an empty host and path, fits no rule and is judged as an empty text.
     """
-    ruled = apply_rules(urls.drop("host", "path", "rule", "rule_verdict", "verdict", "block_score"), rules)
+    added = ["host", "path", "rule", "verdict", "block_score"]
+    row = F.struct(*(c for c in urls.columns if c not in added)).alias("row")
+    ruled = apply_rules(urls.select(row, "url"), rules)
     labelled = ruled.filter("rule_verdict is not null").withColumn("label", (F.col("rule_verdict") == "block").cast("double"))
     judged = UrlClassifier(labelled).judge(ruled)
     learnt = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
-    return judged.withColumn("verdict", F.coalesce("rule_verdict", learnt)).drop("rule_verdict")
+    return judged.withColumn("verdict", F.coalesce("rule_verdict", learnt)).select("row.*", *added)
 
 
 def query(spark: SparkSession, tables_dir: str) -> DataFrame:
