@@ -38,7 +38,7 @@ SPLIT_PATTERN = (
 )
 
 #: Compiled states and remembered pieces; beyond these the tables start anew.
-MAX_STATES = 60_000
+MAX_STATES = 150_000
 MAX_PIECES = 300_000
 
 DECODE_BLOCK = 8192
