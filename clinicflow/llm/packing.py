@@ -32,7 +32,7 @@ END_ID = 1
 GROUP_DOCS = 8192
 
 #: Remembered words of a task; beyond this the table starts anew.
-MAX_WORDS = 400_000
+MAX_WORDS = 250_000
 
 _MARKS = ".,;:!?"
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
