@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.operators import deliveries, quality, reports
+from clinicflow.operators import deliveries, history, quality, reports
 from clinicflow.schema import TEXT_COLUMNS
 from clinicflow.sources import landing
 
@@ -51,6 +51,10 @@ class LandingArea:
     def clean(self) -> DataFrame:
         return quality.clean_encounters(self.typed)
 
+    @property
+    def catalog(self) -> DataFrame:
+        return landing.load_table(self.spark, self.tables_dir, "diagnosis_catalog")
+
     def marker(self) -> tuple[str, dt.date]:
         return landing.read_marker(self.spark, f"{self.tables_dir.rstrip('/')}/ingest_marker.parquet")
 
@@ -214,3 +218,27 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.late_deliveries(
         landing.load_table(spark, tables_dir, "landing_files"), landing.load_table(spark, tables_dir, "batch_runs")
     )
+
+
+# ---------------------------------------------------------------- history and follow-up
+
+
+def encounter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the latest version of each file, matched to the catalog; unusable ones carry a reason."""
+    area = LandingArea(spark, tables_dir)
+    return history.encounter_history(area.manifest, area.rows, area.catalog)
+
+
+def disease_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per disease and day: a week's cases, the usual weekly level and whether it is well exceeded."""
+    return history.disease_surges(encounter_history(spark, tables_dir), LandingArea(spark, tables_dir).catalog)
+
+
+def patient_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per registered patient, for follow-up."""
+    return history.patient_register(encounter_history(spark, tables_dir))
+
+
+def return_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per disease: how many visits are followed by another of the same patient within 30 days."""
+    return history.return_visits(encounter_history(spark, tables_dir))

@@ -122,6 +122,16 @@ TREND_COUNTS_SCHEMA = T.StructType(
 # Per-batch targets, in publishing order.
 BATCH_TARGETS = (CLEANING_REPORT, GENDER_RATIO, COMMON_DISEASES, AGE_CATEGORY, SENIOR_FLAG)
 
+# The trusted history of all deliveries, and the rows it could not use.
+HISTORY = "encounter_history"
+QUARANTINE = "rejected_encounters"
+HISTORY_SCHEMA = T.StructType(
+    TYPED_SCHEMA.fields[:1]
+    + [T.StructField("source_file", T.StringType())]
+    + TYPED_SCHEMA.fields[1:]
+    + [T.StructField("reject_reason", T.StringType())]
+)
+
 # Landing manifest: one record per file that arrived in the landing area.
 LANDING_FILE_SCHEMA = T.StructType(
     [
