@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,15 +37,32 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def only_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of docs whose doc_id is in kept, one for each id, with the columns of docs.
+def row_key() -> Column:
+    """A string for the doc_id and text of a row; a null text counts as empty.
 
-    Repeated rows of an id become one row.  A null id counts as an id.
+    Keys sort by doc_id, null last, so the smallest key of some rows has their smallest id.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("key")
-    rows = docs.select(key, F.struct(*docs.columns).alias("row")).join(kept.select(key).distinct(), "key", "left_semi")
-    first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.withColumn("place", first).filter("place = 1").select("row.*")
+    place = F.lpad(F.hex(F.col("doc_id").cast("long").bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    return F.concat(F.coalesce(place, F.lit("~")), F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+
+
+def key_id(key: str) -> Column:
+    """The doc_id that a column of row keys was made from."""
+    place = F.conv(F.substring(key, 1, 16), 16, -10).cast("long").bitwiseXOR(F.lit(-(2**63)))
+    return F.when(~F.col(key).startswith("~"), place)
+
+
+def one_per_key(docs: DataFrame) -> DataFrame:
+    """key and row, a row of docs, for each row key.
+
+    Each task first merges its own rows, so a row that fills a third of docs is no task's burden.
+    """
+    return docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row")).groupBy("key").agg(F.first("row").alias("row"))
+
+
+def only_keys(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of docs whose row key is in kept's column key, one for each, with the columns of docs."""
+    return one_per_key(docs).join(kept.select("key"), "key", "left_semi").select("row.*")
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -15,10 +15,10 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm.common import only_ids, small_batches, table
+from clinicflow.llm.common import only_keys, row_key, small_batches, table, widened
 
 #: Bytes of text that a trie may hold before its largest subtrees are handed on.
 TRIE_BYTES = 48 << 20
@@ -166,7 +166,8 @@ def _merge_owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         found = [hashlib.sha256(normalised(t)).digest() for t in batch["text"].to_pylist()]
-        yield pa.record_batch([batch["doc_id"], pa.array(found, pa.binary())], ["doc_id", "digest"])
+        rest = batch.drop_columns(["text"])
+        yield pa.record_batch([*rest.columns, pa.array(found, pa.binary())], [*rest.schema.names, "digest"])
 
 
 def text_owners(docs: DataFrame) -> DataFrame:
@@ -185,6 +186,12 @@ def text_owners(docs: DataFrame) -> DataFrame:
     )
 
 
+def _with_owners(docs: DataFrame, *more: Column) -> DataFrame:
+    """doc_id, more columns, digest, keep_id and group_size of every document."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
+    return texts.mapInArrow(_digests, widened(texts.drop("text"), "digest binary")).join(text_owners(docs), "digest")
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -192,23 +199,22 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     kept doc_id are all marked kept; a null doc_id is kept only if its whole group has
     none.  An empty table gives no rows; other columns of docs are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (
-        texts.mapInArrow(_digests, "doc_id long, digest binary")
-        .join(text_owners(docs), "digest")
-        .select(
-            "doc_id",
-            "keep_id",
-            "group_size",
-            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-            F.lower(F.hex("digest")).alias("text_sha256"),
-        )
+    return _with_owners(docs).select(
+        "doc_id",
+        "keep_id",
+        "group_size",
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents whose text no smaller doc_id has, with the columns of docs."""
-    return only_ids(docs, exact_duplicates(docs).filter("kept"))
+    """One document of each text, that with the smallest doc_id, with the columns of docs.
+
+    Different texts stay even if they share a doc_id or have none.
+    """
+    owners = _with_owners(docs, row_key().alias("key")).filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return only_keys(docs, owners.groupBy("digest").agg(F.min("key").alias("key")))
 
 
 def query(spark: SparkSession, tables_dir: str) -> DataFrame:

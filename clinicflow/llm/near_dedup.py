@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm import shingles as sh
-from clinicflow.llm.common import checkpointed, only_ids, small_batches, table
+from clinicflow.llm.common import checkpointed, key_id, one_per_key, only_keys, row_key, small_batches, table
 from clinicflow.llm.components import connected
 
 THRESHOLD = 0.8
@@ -43,7 +43,8 @@ _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x2
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    """doc_id, text and the row key, which tells texts apart that share a doc_id or have none."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), row_key().alias("key"))
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
@@ -71,13 +72,13 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 
     schema = "part int, counters binary"
     frequencies = np.zeros(sh.SLOTS, "int64")
-    for part, counters in _texts(docs).mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
+    for part, counters in docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
         frequencies[part * width : (part + 1) * width] = np.frombuffer(counters, "int64")
     return sh.distinctiveness(frequencies, docs.count())
 
 
 def sketches(docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """doc_id, a digest of the text's words, its bands and its samples, 16 bits each."""
+    """doc_id, row key, a digest of the text's words, its bands and its samples, 16 bits each."""
     samples = BANDS * BAND_SAMPLES
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,13 +93,14 @@ def sketches(docs: DataFrame, idf: np.ndarray) -> DataFrame:
                 marks.append(found.astype("uint16").tobytes())
             columns = [
                 batch["doc_id"],
+                batch["key"],
                 pa.array(digests, pa.binary()),
                 pa.array(bands, pa.list_(pa.int64())),
                 pa.array(marks, pa.binary()),
             ]
-            yield pa.record_batch(columns, ["doc_id", "digest", "bands", "marks"])
+            yield pa.record_batch(columns, ["doc_id", "key", "digest", "bands", "marks"])
 
-    return _texts(docs).mapInArrow(sketch, "doc_id long, digest binary, bands array<long>, marks binary")
+    return _texts(docs).mapInArrow(sketch, "doc_id long, key string, digest binary, bands array<long>, marks binary")
 
 
 def _digest(words: np.ndarray) -> bytes:
@@ -106,18 +108,16 @@ def _digest(words: np.ndarray) -> bytes:
 
 
 def neighbourhoods(texts: DataFrame) -> DataFrame:
-    """node and root for distinct texts that may be similar, from their bands.
+    """node and root, both row keys, for distinct texts that may be similar, from their bands.
 
-    Each text is linked to the smallest doc_id of every band that it shares, if their samples
+    Each text is linked to the smallest key of every band that it shares, if their samples
     agree often enough, so links grow with the texts and not with the pairs of a band.
     """
-    banded = texts.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("texts")).filter("texts > 1")
-    links = banded.join(shared, "band").filter("doc_id != first").select("doc_id", "first").distinct()
-    marks = texts.select("doc_id", "marks")
-    pairs = links.join(marks, "doc_id").join(
-        marks.select(F.col("doc_id").alias("first"), F.col("marks").alias("first_marks")), "first"
-    )
+    banded = texts.select("key", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("key").alias("first"), F.count("*").alias("texts")).filter("texts > 1")
+    links = banded.join(shared, "band").filter("key != first").select("key", "first").distinct()
+    marks = texts.select("key", "marks")
+    pairs = links.join(marks, "key").join(marks.select(F.col("key").alias("first"), F.col("marks").alias("first_marks")), "first")
 
     def alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,9 +125,9 @@ def neighbourhoods(texts: DataFrame) -> DataFrame:
                 np.frombuffer(b"".join(batch[c].to_pylist()), "uint16").reshape(batch.num_rows, -1) for c in ("marks", "first_marks")
             )
             near = pa.array((left == right).mean(1) >= NEIGHBOURS)
-            yield pa.record_batch([batch["doc_id"].filter(near), batch["first"].filter(near)], ["a", "b"])
+            yield pa.record_batch([batch["key"].filter(near), batch["first"].filter(near)], ["a", "b"])
 
-    return connected(pairs.select("doc_id", "first", "marks", "first_marks").mapInArrow(alike, "a long, b long"))
+    return connected(pairs.select("key", "first", "marks", "first_marks").mapInArrow(alike, "a string, b string"))
 
 
 def _occurrences(text_words: np.ndarray) -> np.ndarray:
@@ -178,17 +178,17 @@ def _groups(near: np.ndarray) -> Iterator[np.ndarray]:
 def verified_links(texts: DataFrame, idf: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
     """Links a, b between texts of a neighbourhood whose similarity reaches the threshold.
 
-    texts has doc_id, text and root.  A neighbourhood too large for one task is cut into
+    texts has key, text and root.  A neighbourhood too large for one task is cut into
     blocks, and every two blocks meet in a task of their own.  Each task gives the links
     that hold its groups together, not all similar pairs.
     """
     sizes = texts.groupBy("root").agg(F.count("*").alias("texts"), F.sum(F.length("text")).alias("chars"))
     blocks = F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("chars") / BLOCK_BYTES), F.lit(1))
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
+    own = F.pmod(F.xxhash64("key"), "blocks")
     dealt = (
         texts.join(sizes.select("root", blocks.alias("blocks")), "root")
-        .select("doc_id", "text", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("doc_id", "text", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("key", "text", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("key", "text", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .repartition("root", "low", "high")
         .sortWithinPartitions("root", "low", "high")
     )
@@ -203,9 +203,25 @@ def verified_links(texts: DataFrame, idf: np.ndarray, threshold: float = THRESHO
                     first, *others = sorted(ids[i] for i in group)
                     ends[0].extend(others)
                     ends[1].extend([first] * len(others))
-        yield pa.record_batch([pa.array(e, pa.int64()) for e in ends], ["a", "b"])
+        yield pa.record_batch([pa.array(e, pa.string()) for e in ends], ["a", "b"])
+
+    return dealt.mapInArrow(compare, "a string, b string")
+
 
-    return dealt.mapInArrow(compare, "a long, b long")
+def _grouped(docs: DataFrame, threshold: float) -> DataFrame:
+    """doc_id and row key of every document, and the smallest key of its group as keep_key."""
+    idf = inverse_frequencies(docs)
+    sketched = checkpointed(sketches(docs, idf))
+    copies = sketched.groupBy("digest").agg(F.min("key").alias("first_key"))
+    owned = sketched.select("doc_id", "key", "digest").join(copies, "digest").select("doc_id", "key", "first_key")
+    distinct = sketched.join(copies.select(F.col("first_key").alias("key")), "key", "left_semi").dropDuplicates(["key"])
+    near = neighbourhoods(distinct)
+    members = near.union(near.select("root", "root").distinct()).withColumnRenamed("node", "key")
+    texts = one_per_key(docs.select("doc_id", F.col("text").cast("string").alias("text"))).join(members, "key")
+    groups = connected(verified_links(texts.select("key", F.coalesce("row.text", F.lit("")).alias("text"), "root"), idf, threshold))
+    return owned.join(groups, F.col("first_key") == F.col("node"), "left").select(
+        "doc_id", "key", F.coalesce("root", "first_key").alias("keep_key")
+    )
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -214,26 +230,17 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     keep_id is the smallest doc_id of the document's group, which is the document to keep.
     Groups are what links of at least the threshold connect.  Texts without words, null ones
     included, are equal to each other.  An empty table gives no rows; columns other than
-    doc_id and text are ignored.
+    doc_id and text are ignored.  Documents that share a doc_id or have none are told apart
+    by their texts; one without an id is kept only if its whole group has none.
     """
-    idf = inverse_frequencies(docs)
-    sketched = checkpointed(sketches(docs, idf))
-    copies = sketched.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    owned = sketched.select("doc_id", "digest").join(copies, "digest").select("doc_id", "first_id")
-    distinct = sketched.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    near = neighbourhoods(distinct)
-    members = near.union(near.select("root", "root").distinct())
-    texts = _texts(docs).join(members, F.col("doc_id") == F.col("node")).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "root")
-    groups = connected(verified_links(texts, idf, threshold))
-    keep = F.coalesce("root", "first_id")
-    return owned.join(groups, F.col("first_id") == F.col("node"), "left").select(
-        "doc_id", keep.alias("keep_id"), F.col("doc_id").eqNullSafe(keep).alias("kept")
+    return _grouped(docs, threshold).select(
+        "doc_id", key_id("keep_key").alias("keep_id"), (F.col("key") == F.col("keep_key")).alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One document of each group of near-duplicates, with the columns of docs."""
-    return only_ids(docs, near_duplicates(docs, threshold).filter("kept"))
+    return only_keys(docs, _grouped(docs, threshold).filter("key = keep_key"))
 
 
 def query(spark: SparkSession, tables_dir: str) -> DataFrame:

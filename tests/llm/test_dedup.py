@@ -43,6 +43,18 @@ def test_dropping_keeps_columns_and_one_of_repeated_rows(documents):
     assert sorted((r.doc_id or 0, r.key) for r in got.collect()) == [(0, "made up"), (1, "made up")]
 
 
+def test_dropping_decides_by_text_where_ids_are_missing_or_shared(documents):
+    one, two, three = (" ".join(_words(seed, 60)) for seed in (11, 12, 13))
+    rows = [(None, one), (None, two), (None, two), (None, three), (4, three), (5, one + " more"), (5, "x"), (5, "y"), (6, "x"), (-7, "y")]
+    exact = exact_dedup.drop_exact_duplicates(documents(rows))
+    assert sorted((r.doc_id or 0, r.text) for r in exact.collect()) == sorted(
+        [(0, one), (0, two), (4, three), (5, one + " more"), (5, "x"), (-7, "y")]
+    )
+    near = near_dedup.drop_near_duplicates(documents([*rows, (None, two + " more")]))
+    got = sorted((r.doc_id or 0, r.text.removesuffix(" more")) for r in near.collect())
+    assert got == sorted([(0, two), (4, three), (5, one), (5, "x"), (-7, "y")])
+
+
 def test_empty_tables(documents):
     docs = documents([])
     for result in (exact_dedup.exact_duplicates(docs), line_dedup.drop_shared_lines(docs), near_dedup.near_duplicates(docs)):
