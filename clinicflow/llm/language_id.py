@@ -178,8 +178,12 @@ def fit_on_documents(docs: DataFrame) -> LanguageModel:
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents that have a language, with the columns of docs."""
-    return predict(docs, model).filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """The documents whose text has a letter, with the columns of docs.
+
+    A model without languages determines none, but that is no fault of the texts: they stay.
+    """
+    lettered = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
+    return predict(docs, model).filter((F.col("lang_pred") != UNDETERMINED) | lettered).select(*docs.columns)
 
 
 def query(spark: SparkSession, tables_dir: str) -> DataFrame:

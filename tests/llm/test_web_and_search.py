@@ -61,6 +61,12 @@ def test_languages_of_known_and_unseen_words(documents):
     assert {r.lang_pred for r in language_id.predict(asked, language_id.fit(train.limit(0))).collect()} == {"und"}
 
 
+def test_texts_with_letters_stay_without_labelled_documents(documents):
+    docs = documents([(1, "The gardens"), (2, "été"), (3, None), (4, "12 ..."), (5, "庭")])
+    got = language_id.drop_undetermined(docs, language_id.fit_on_documents(docs))
+    assert sorted(r.doc_id for r in got.collect()) == [1, 2, 5]
+
+
 def test_search_equals_brute_force_with_ties_and_a_common_vector(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 50)
     monkeypatch.setattr(vector_search, "SAMPLE_VECTORS", 60)
