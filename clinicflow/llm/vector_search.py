@@ -5,7 +5,8 @@ radius.  A query's k-th best score among a small set of known vectors is a floor
 result; a group can only matter if the query's score with the pivot, plus the radius times
 the query's length, reaches that floor.  Queries are sent to such groups alone and solved
 there.  Groups are split into blocks of bounded size, so a vector that fills a third
-of the table is many tasks' work.
+of the table is many tasks' work.  The queries are split into parts as well, and every
+block meets every part in a task of its own, so neither side of a task grows with the table.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ PIVOTS = 64
 BLOCK_VECTORS = 8192
 QUERY_BLOCK = 256
 
+#: Queries that meet a block in one task, about.
+PART_QUERIES = 32_768
+
 
 def scaled(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """vec_id and the vector as whole numbers, floor(scale * x), as an array of doubles.
@@ -83,11 +87,16 @@ def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, top: int =
     for group, apart, size in found:
         radius[group], blocks[group] = apart, -(-size // BLOCK_VECTORS)
 
+    parts = max(1, -(-queries.count() // PART_QUERIES))
+    dealt = queries.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).alias("part"))
+
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch["vec_id"].to_numpy(), _matrix(batch["vector"], width)
+            of_part = batch["part"].to_numpy()
             for start in range(0, len(ids), QUERY_BLOCK):
                 part, own = rows[start : start + QUERY_BLOCK], ids[start : start + QUERY_BLOCK]
+                dealt_to = of_part[start : start + QUERY_BLOCK]
                 known = np.where(own[:, None] == sample_ids[None, :], -np.inf, part @ sample.T)
                 floor = np.sort(known, axis=1)[:, -top] if len(sample_ids) >= top else np.full(len(part), -np.inf)
                 reach = part @ pivots.T + np.sqrt((part**2).sum(1))[:, None] * radius[None, :]
@@ -99,8 +108,9 @@ def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, top: int =
                     q = query[at : at + 10_000]
                     yield pa.record_batch(
                         [pa.array(own[q]), pa.array(list(part[q]), pa.list_(pa.float64())), pa.array(floor[q]),
-                         pa.array(group[at : at + 10_000].astype("int32")), pa.array(block[at : at + 10_000])],
-                        ["query_id", "query", "floor", "group", "block"],
+                         pa.array(group[at : at + 10_000].astype("int32")), pa.array(block[at : at + 10_000]),
+                         pa.array(dealt_to[q])],
+                        ["query_id", "query", "floor", "group", "block", "part"],
                     )
 
     def solve(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -120,10 +130,12 @@ def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, top: int =
 
     sizes = spark.createDataFrame([(i, int(n)) for i, n in enumerate(blocks)] or [(0, 0)], "group int, blocks long")
     held = placed.join(F.broadcast(sizes), "group").select(
-        "group", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "vector"
+        "group", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "vector",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"),
     )
-    asked = queries.mapInArrow(send, "query_id long, query array<double>, floor double, group int, block long")
-    partial = asked.groupBy("group", "block").cogroup(held.groupBy("group", "block")).applyInPandas(
+    asked = dealt.mapInArrow(send, "query_id long, query array<double>, floor double, group int, block long, part long")
+    task = ["group", "block", "part"]
+    partial = asked.groupBy(*task).cogroup(held.groupBy(*task)).applyInPandas(
         solve, "query_id long, vec_id long, score long"
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

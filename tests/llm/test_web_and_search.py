@@ -1,6 +1,7 @@
 """Page text, URL verdicts, languages and vector search on small made-up rows."""
 
 import numpy as np
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from clinicflow.llm import html_text, language_id, url_filter, vector_search
 
@@ -85,3 +86,24 @@ def test_search_equals_brute_force_with_ties_and_a_common_vector(spark, monkeypa
         expected |= {(query, rank, int(i), int(scores[i])) for rank, i in enumerate(order, 1)}
     assert got == expected
     assert vector_search.nearest_by_inner_product(whole.limit(0), whole.limit(0)).count() == 0
+
+
+def test_search_bounds_the_queries_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "PART_QUERIES", 20, raising=False)
+    apply = PandasCogroupedOps.applyInPandas
+
+    def watched(self, solve, schema):
+        def bounded(asked, held):
+            assert len(asked) <= 60, "too many queries in a task"
+            return solve(asked, held)
+
+        return apply(self, bounded, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", watched)
+    vectors = np.random.default_rng(6).integers(-9, 9, (300, 4)).astype("float64")
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.nearest_by_inner_product(table, table, 3).collect()}
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    assert got == {(i, at + 1): (int(j), int(scores[i, j])) for i, row in enumerate(best) for at, j in enumerate(row)}
