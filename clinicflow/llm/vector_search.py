@@ -66,7 +66,8 @@ def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, top: int =
 
     Both tables have vec_id and vector, an array of whole numbers.  Returns query_id, rank
     (from 1), vec_id and score; ties go to the smaller vec_id.  A query gets fewer rows if
-    there are fewer vectors, and repeated rows of a vector count once each.
+    there are fewer vectors, and repeated rows of a vector count once each.  Repeated rows of
+    a query are one query; other vectors under its vec_id are queries with ranks of their own.
     """
     spark = vectors.sparkSession
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).toPandas()
@@ -87,16 +88,16 @@ def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, top: int =
     for group, apart, size in found:
         radius[group], blocks[group] = apart, -(-size // BLOCK_VECTORS)
 
-    parts = max(1, -(-queries.count() // PART_QUERIES))
-    dealt = queries.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).alias("part"))
+    single = queries.select("vec_id", "vector").distinct().withColumn("mark", F.xxhash64("vec_id", "vector"))
+    parts = max(1, -(-single.count() // PART_QUERIES))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch["vec_id"].to_numpy(), _matrix(batch["vector"], width)
-            of_part = batch["part"].to_numpy()
+            marks = batch["mark"].to_numpy()
             for start in range(0, len(ids), QUERY_BLOCK):
                 part, own = rows[start : start + QUERY_BLOCK], ids[start : start + QUERY_BLOCK]
-                dealt_to = of_part[start : start + QUERY_BLOCK]
+                mark = marks[start : start + QUERY_BLOCK]
                 known = np.where(own[:, None] == sample_ids[None, :], -np.inf, part @ sample.T)
                 floor = np.sort(known, axis=1)[:, -top] if len(sample_ids) >= top else np.full(len(part), -np.inf)
                 reach = part @ pivots.T + np.sqrt((part**2).sum(1))[:, None] * radius[None, :]
@@ -109,8 +110,8 @@ def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, top: int =
                     yield pa.record_batch(
                         [pa.array(own[q]), pa.array(list(part[q]), pa.list_(pa.float64())), pa.array(floor[q]),
                          pa.array(group[at : at + 10_000].astype("int32")), pa.array(block[at : at + 10_000]),
-                         pa.array(dealt_to[q])],
-                        ["query_id", "query", "floor", "group", "block", "part"],
+                         pa.array(mark[q])],
+                        ["query_id", "query", "floor", "group", "block", "mark"],
                     )
 
     def solve(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -120,25 +121,27 @@ def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, top: int =
         for start in range(0, len(asked) if len(held) else 0, QUERY_BLOCK):
             part = asked.iloc[start : start + QUERY_BLOCK]
             scores = _matrix(part["query"], width) @ rows.T
-            own, floors = part["query_id"].to_numpy("int64"), part["floor"].to_numpy()
+            own, floors, marks = part["query_id"].to_numpy("int64"), part["floor"].to_numpy(), part["mark"].to_numpy()
             scores[own[:, None] == ids[None, :]] = -np.inf
             for at, query in enumerate(own):
                 near = np.flatnonzero((scores[at] >= floors[at]) & (scores[at] > -np.inf))
                 best = near[np.argsort(-scores[at, near], kind="stable")[:top]]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": scores[at, best].astype("int64")}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+                found = {"query_id": query, "mark": marks[at], "vec_id": ids[best], "score": scores[at, best].astype("int64")}
+                out.append(pd.DataFrame(found))
+        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "mark": [], "vec_id": [], "score": []}, dtype="int64")
 
     sizes = spark.createDataFrame([(i, int(n)) for i, n in enumerate(blocks)] or [(0, 0)], "group int, blocks long")
     held = placed.join(F.broadcast(sizes), "group").select(
         "group", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "vector",
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"),
     )
-    asked = dealt.mapInArrow(send, "query_id long, query array<double>, floor double, group int, block long, part long")
+    asked = single.mapInArrow(send, "query_id long, query array<double>, floor double, group int, block long, mark long")
+    asked = asked.withColumn("part", F.pmod("mark", F.lit(parts).cast("long")))
     task = ["group", "block", "part"]
     partial = asked.groupBy(*task).cogroup(held.groupBy(*task)).applyInPandas(
-        solve, "query_id long, vec_id long, score long"
+        solve, "query_id long, mark long, vec_id long, score long"
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")
     return partial.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).select(
         "query_id", "rank", "vec_id", "score"
     )

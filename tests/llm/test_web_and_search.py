@@ -107,3 +107,10 @@ def test_search_bounds_the_queries_of_a_task(spark, monkeypatch):
     np.fill_diagonal(scores, -np.inf)
     best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
     assert got == {(i, at + 1): (int(j), int(scores[i, j])) for i, row in enumerate(best) for at, j in enumerate(row)}
+
+
+def test_repeated_rows_of_a_query_are_one_query(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)] + [(0, [1.0, 0.0])] * 3 + [(0, [-1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = vector_search.nearest_by_inner_product(table.filter("vec_id = 0"), table, 3).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 1, -1), (1, 8, 8), (2, 2, -2), (2, 7, 7), (3, 3, -3), (3, 6, 6)]
