@@ -29,10 +29,14 @@ FURNITURE_WORDS = frozenset(
     "sponsored subscribe subscription toolbar topbar widget".split()
 )
 
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+# A tag's name goes on to white space, "/" or ">": <svg-icon> is no <svg>.  Of the silent elements,
+# only svg and math can be closed by their own tag.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({SILENT_TAGS})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"|<(?:svg|math)(?=[\s/]){_ATTRIBUTES}/>"
+    rf"|<({SILENT_TAGS})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>"
     r"|<[!?/][^>]*>"
     r"|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,

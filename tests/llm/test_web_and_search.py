@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from clinicflow.llm import html_text, language_id, url_filter, vector_search
+from clinicflow.llm import html_blocks, html_text, language_id, url_filter, vector_search
 
 ARTICLE = "The river rose again last night, and the bridge stayed closed until noon."
 PAGE = f"""<html><head><title>t</title><script>var a="<p>no</p>";</script></head><body class="has-sidebar">
@@ -21,6 +21,12 @@ def test_main_text_without_boilerplate(spark):
     assert html_text.fit_classifier(pages.limit(0)) == [0.0] * 8
 
 
+def test_text_after_icons_and_custom_elements_stays():
+    page = """<p>One <svg-icon name="a"></svg-icon>two <svg class='b' viewBox="0 > 1"/>three <math/>four <button-group>five</button-group>
+    <svg><path d="x"/>no</svg>six <button>no</button><script src="a"/>no</script><nav-link>seven</nav-link> <svg >no</svg>eight</p><p>nine</p>"""
+    assert [(b.text, b.hint) for b in html_blocks.blocks(page)] == [("One two three four five six seven eight", 0), ("nine", 0)]
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(4)
     for _ in range(60):
