@@ -5,6 +5,10 @@ weighted samples, cut into bands; texts that share a band are candidates and are
 neighbourhoods.  Inside a neighbourhood the weighted Jaccard similarity of all its texts is
 computed exactly, in blocks, and those at or above the threshold form groups.
 
+The shingles of a text with many copies weigh little and an edit of it weighs much.  So that a
+near copy is found however common its text is, pairs whose similarity without weights reaches
+the threshold count as well, and the sketch has as many bands of unweighted samples.
+
 Texts with the same words in the same order are one candidate, so a text that fills a third of
 the corpus is compared once.
 """
@@ -26,7 +30,8 @@ from clinicflow.llm.components import connected
 
 THRESHOLD = 0.8
 
-#: 10 bands of 4 samples: a pair at the threshold shares a band with a probability of 99.5 %.
+#: 10 bands of 4 samples, with and without weights: a pair at the threshold of either
+#: similarity shares a band with a probability of 99.5 %.
 BANDS, BAND_SAMPLES = 10, 4
 
 #: Share of equal samples below which two texts that share a band are not neighbours.
@@ -86,10 +91,11 @@ def sketches(docs: DataFrame, idf: np.ndarray) -> DataFrame:
             digests, bands, marks = [], [], []
             for words in sh.text_words(batch["text"].to_pylist()):
                 hashes, counts = sh.shingles(words)
-                found = sh.consistent_samples(hashes, sh.weights(hashes, counts, idf), samples)
+                weighted = sh.consistent_samples(hashes, sh.weights(hashes, counts, idf), samples)
+                found = np.concatenate([weighted, sh.plain_samples(sh.occurrences(hashes, counts), samples)])
                 digests.append(_digest(words))
-                keys = found.reshape(BANDS, BAND_SAMPLES)
-                bands.append(sh.mix(keys @ _ODD + np.arange(BANDS, dtype="uint64")).astype("int64") if len(words) else [])
+                keys = found.reshape(-1, BAND_SAMPLES)
+                bands.append(sh.mix(keys @ _ODD + np.arange(len(keys), dtype="uint64")).astype("int64") if len(words) else [])
                 marks.append(found.astype("uint16").tobytes())
             columns = [
                 batch["doc_id"],
@@ -130,17 +136,13 @@ def neighbourhoods(texts: DataFrame) -> DataFrame:
     return connected(pairs.select("key", "first", "marks", "first_marks").mapInArrow(alike, "a string, b string"))
 
 
-def _occurrences(text_words: np.ndarray) -> np.ndarray:
-    """Shingles of a text with repeats told apart, so that weights by count become plain sets."""
-    hashes, counts = sh.shingles(text_words)
-    again = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.repeat(hashes, counts) + again.astype("uint64")
-
-
 def similarities(texts: list[str], idf: np.ndarray) -> np.ndarray:
-    """Weighted Jaccard similarity of every two texts; two texts without words are equal."""
-    found = [_occurrences(words) for words in sh.text_words(texts)]
-    sizes = [len(f) for f in found]
+    """Jaccard similarity of every two texts, the larger of that with weights and that without.
+
+    Two texts without words are equal.
+    """
+    found = [sh.occurrences(*sh.shingles(words)) for words in sh.text_words(texts)]
+    sizes = np.array([len(f) for f in found])
     values, column, held = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(texts)), sizes)
     weight = idf[sh.slots(values)].astype("float32")
@@ -151,12 +153,18 @@ def similarities(texts: list[str], idf: np.ndarray) -> np.ndarray:
     row, column, weight = row[common], place[column[common]], np.sqrt(weight[held > 1])
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    shared = np.zeros((len(texts), len(texts)), "float32")
+    shared, plain = np.zeros((2, len(texts), len(texts)), "float32")
     for start in range(0, len(weight), COLUMNS):
         low, high = np.searchsorted(column, [start, start + COLUMNS])
         block = np.zeros((len(texts), min(COLUMNS, len(weight) - start)), "float32")
         block[row[low:high], column[low:high] - start] = weight[column[low:high]]
         shared += block @ block.T
+        np.sign(block, out=block)
+        plain += block @ block.T
+    return np.maximum(_jaccard(shared, totals), _jaccard(plain, sizes))
+
+
+def _jaccard(shared: np.ndarray, totals: np.ndarray) -> np.ndarray:
     union = totals[:, None] + totals[None, :] - shared
     return np.divide(shared, union, out=np.ones_like(shared), where=union > 0, casting="unsafe")
 

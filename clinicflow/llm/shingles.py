@@ -180,3 +180,21 @@ def consistent_samples(hashes: np.ndarray, weight: np.ndarray, samples: int) ->
         best[better] = least[better]
         marks[better] = mix(part[at] + t[every, at].astype("int64").astype("uint64"))[better]
     return marks
+
+
+def occurrences(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Shingles with repeats told apart, so that weights by count become plain sets."""
+    again = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(hashes, counts) + again.astype("uint64")
+
+
+def plain_samples(members: np.ndarray, samples: int) -> np.ndarray:
+    """Min-hashing: two sets have the same mark in a sample with a probability of their Jaccard similarity."""
+    marks = np.full(samples, np.iinfo("uint64").max, "uint64")
+    for start in range(0, len(members), 512):
+        random = members[None, start : start + 512] ^ _seeds(samples)
+        random *= _SPREAD
+        random ^= random >> _HALF
+        random *= _SPREAD
+        np.minimum(marks, random.min(1), out=marks)
+    return marks

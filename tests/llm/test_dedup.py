@@ -71,6 +71,14 @@ def test_near_duplicates_join_across_a_middle_text(documents):
     assert got == {10: 7, 7: 7, 8: 7, 20: 7, 9: 9, 21: 21, 22: 21, 23: 23, 24: 24}
 
 
+def test_near_copies_of_a_common_text_are_found(documents):
+    base = _words(21, 200)
+    rows = [(i, " ".join(base)) for i in range(20)] + [(i, " ".join(_words(i, 30))) for i in range(100, 140)]
+    rows += [(50, " ".join([*base[:-20], *_words(22, 20)])), (51, " ".join([*base[:-30], *_words(23, 30)]))]
+    got = {r.doc_id: r.keep_id for r in near_dedup.near_duplicates(documents(rows)).collect()}
+    assert (got[19], got[50], got[51], got[100]) == (0, 0, 51, 100)
+
+
 def test_large_neighbourhoods_are_compared_in_blocks(documents, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 4)
     base = _words(5, 150)
