@@ -1,11 +1,14 @@
 """Hashed word shingles of texts, their corpus-wide weights and consistent samples of them.
 
 Words are runs of ASCII letters and digits and of non-ASCII characters, A-Z in lower case.
-A shingle is SHINGLE_WORDS words in a row; a shorter text is one shingle.
+Spaces and punctuation of any script end a word, and in scripts that put no spaces between
+words each character is one.  A shingle is SHINGLE_WORDS words in a row; a shorter text is one shingle.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,6 +23,13 @@ SLOTS = 1 << 16
 #: Share of the documents below which a shingle counts as fully distinctive.
 RARE = 0.01
 
+#: Scripts without spaces between words: Thai, Lao, Myanmar, Khmer, Tai, kana and Han.
+_UNSPACED = re.compile(
+    "[\u0e01-\u0e3a\u0e40-\u0e4e\u0e80-\u0ecf\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3\u1950-\u19cf\u1a20-\u1a7f"
+    "\u3005-\u3007\u3041-\u309f\u30a1-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua9e0-\ua9ef\uaa60-\uaadf\uf900-\ufaff"
+    "\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff]"
+)
+
 _SPAN = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _SPREAD, _HALF, _TOP = np.uint64(0xD6E8FEB86659FD93), np.uint64(32), np.uint64(48)
@@ -80,6 +90,34 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.concatenate(hashes)), np.concatenate(starts)
 
 
+class _Spacing(dict):
+    """What stands for a character, by its code, so that ASCII spaces part all words."""
+
+    def __missing__(self, code: int) -> str:
+        character = chr(code)
+        if unicodedata.category(character)[0] in "PZ" or character in "\x85\u200b":
+            found = " "
+        else:
+            found = f" {character} " if _UNSPACED.match(character) else character
+        self[code] = found
+        return found
+
+
+_SPACING = _Spacing()
+
+
+@lru_cache(maxsize=1)
+def _respaced() -> re.Pattern:
+    """Runs of characters that _SPACING may change; those above U+FFFF are left to it alone."""
+    changed = "".join(c for c in map(chr, range(128, 1 << 16)) if _SPACING[ord(c)] != c)
+    return re.compile(f"[{changed}\U00010000-\U0010ffff]+")
+
+
+def _spaced(text: str) -> str:
+    """The text with ASCII spaces between all its words."""
+    return text if text.isascii() else _respaced().sub(lambda run: run[0].translate(_SPACING), text)
+
+
 def text_words(texts: list[str | None]) -> Iterator[np.ndarray]:
     """The word hashes of each text; short texts are hashed together."""
     for group in _together(texts):
@@ -91,7 +129,7 @@ def text_words(texts: list[str | None]) -> Iterator[np.ndarray]:
 def _together(texts: list[str | None]) -> Iterator[list[bytes]]:
     group, size = [], 0
     for text in texts:
-        group.append((text or "").encode())
+        group.append(_spaced(text or "").encode())
         size += len(group[-1])
         if size > _SPAN // 2:
             yield group

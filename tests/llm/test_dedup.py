@@ -79,6 +79,19 @@ def test_near_copies_of_a_common_text_are_found(documents):
     assert (got[19], got[50], got[51], got[100]) == (0, 0, 51, 100)
 
 
+def test_near_copies_in_scripts_without_spaces_and_with_their_own_punctuation(documents):
+    # Made-up strings of characters, not real sentences.
+    rng = random.Random(31)
+    rows = []
+    for at, first in enumerate((0x4E00, 0x3042, 0x0E01)):
+        text = "".join(chr(first + rng.randrange(40)) for _ in range(200))
+        rows += [(at * 10, text), (at * 10 + 1, text[:-5] + "abc"), (at * 10 + 2, text[::-1])]
+    words = _words(32, 50)
+    rows += [(90, " ".join(words)), (91, "\u00a0".join(words)), (92, "\u2014".join(words) + "\u2026")]
+    got = {r.doc_id: r.keep_id for r in near_dedup.near_duplicates(documents(rows)).collect()}
+    assert got == {0: 0, 1: 0, 2: 2, 10: 10, 11: 10, 12: 12, 20: 20, 21: 20, 22: 22, 90: 90, 91: 90, 92: 90}
+
+
 def test_large_neighbourhoods_are_compared_in_blocks(documents, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 4)
     base = _words(5, 150)
