@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import gc
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,8 @@ SLICE_BYTES = 8 << 20
 
 DEFAULT_CHECKPOINTS = "spark-checkpoints"
 
+_loaded: dict[Hashable, Any] = {}
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -75,6 +79,20 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -
             yield batch.slice(start, step)
 
 
+def task_model(key: Hashable, build: Callable[[], Any]) -> Any:
+    """The model that a Python worker holds for its tasks, built on first use.
+
+    Workers serve one job after another, so a model makes room for the next one: only the
+    latest is kept.
+    """
+    if key not in _loaded:
+        _loaded.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        _loaded[key] = build()
+    return _loaded[key]
+
+
 def widened(df: DataFrame, added: str) -> StructType:
     """The schema of df with more columns, given as DDL."""
     return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])

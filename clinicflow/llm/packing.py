@@ -11,17 +11,16 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm.common import small_batches, table, widened
+from clinicflow.llm.word_ids import word_ids
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -31,67 +30,10 @@ END_ID = 1
 #: Documents that are packed together.
 GROUP_DOCS = 8192
 
-#: Remembered words of a task; beyond this the table starts anew.
-MAX_WORDS = 250_000
-
-_MARKS = ".,;:!?"
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
-_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-
-
-class _Words(dict):
-    """Little-endian ids by white-space-delimited word, computed on first use.
-
-    The tokenizer drops white space and never joins words across it, so a text's ids are
-    the ids of its words in a row.
-    """
-
-    def __init__(self, tokenizer) -> None:
-        super().__init__()
-        self.tokenizer = tokenizer
-        self.plain: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(_MARKS)
-        if stem.isascii() and stem.isalpha():
-            ids = self._plain(stem.lower()) + (self._plain(word[len(stem) :]) if len(stem) < len(word) else b"")
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) < 64:
-            if len(self) >= MAX_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def _plain(self, piece: str) -> bytes:
-        """Ids of lower-case letters or of marks alone, which are one piece for the model."""
-        ids = self.plain.get(piece)
-        if ids is None:
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
-            if len(self.plain) >= MAX_WORDS:
-                self.plain.clear()
-            if len(piece) < 64:
-                self.plain[piece] = ids
-        return ids
-
-
-def split_words(text: str) -> list[str]:
-    """The text between white space, as the tokenizer sees it.
-
-    Python also splits at the separators U+001C to U+001F, which are signs to the tokenizer.
-    """
-    if any(sign in text for sign in _SEPARATORS):
-        return regex.findall(r"\P{White_Space}+", text)
-    return text.split()
-
-
-@lru_cache(maxsize=1)
-def _words(tokenizer: str) -> _Words:
-    from tokenizers import Tokenizer
-
-    loaded = Tokenizer.from_str(tokenizer)
-    loaded.encode_special_tokens = True
-    return _Words(loaded)
+_PIECES = pa.schema(
+    [("doc_id", pa.int64()), ("piece", pa.int32())]
+    + [(name, pa.int64()) for name in ("start", "length", "ids_crc32", "doc_tokens")]
+)
 
 
 def cuts(tokens: int, most: int = SEQUENCE_TOKENS) -> list[int]:
@@ -101,30 +43,34 @@ def cuts(tokens: int, most: int = SEQUENCE_TOKENS) -> list[int]:
     return [most] * full + ([half, tail - half] if tail > half else [tail] if tail else [])
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """Pieces of every document: doc_id, start, length, ids_crc32 and doc_tokens.
+def token_pieces(
+    docs: DataFrame, tokenizer: str, cut: Callable[[int], list[int]] = cuts, end_id: int = END_ID
+) -> DataFrame:
+    """Pieces of every document: doc_id, piece, start, length, ids_crc32 and doc_tokens.
 
-    tokenizer is the JSON text of the tokenizer.  A null text is empty and gives one
-    piece that holds the end id alone.
+    tokenizer is the JSON text of the tokenizer; cut gives the lengths of the pieces of a
+    document of so many tokens.  A null text is empty and gives one piece that holds the
+    end id alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words(shared.value)
-        end = np.array([end_id], "<u4").tobytes()
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_ids(shared.value)
         for batch in small_batches(batches):
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = b"".join(map(words.__getitem__, split_words(text or ""))) + end
-                start, tokens = 0, len(ids) // 4
-                for size in cuts(tokens, most):
-                    rows.append((doc_id, start, size, zlib.crc32(ids[4 * start : 4 * (start + size)]), tokens))
+            ids, ends = words.encode([text or "" for text in batch["text"].to_pylist()], end_id)
+            rows, first = [], 0
+            for doc_id, end in zip(batch["doc_id"].to_pylist(), ends.tolist(), strict=True):
+                start = 0
+                for piece, size in enumerate(cut(end - first)):
+                    checksum = zlib.crc32(ids[first + start : first + start + size])
+                    rows.append((doc_id, piece, start, size, checksum, end - first))
                     start += size
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
-            yield pa.record_batch(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                first = end
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PIECES.types, strict=True)]
+            yield pa.record_batch(columns, _PIECES)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return texts.mapInArrow(read, "doc_id long, piece int, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 def first_fit(lengths: Iterable[int], most: int) -> tuple[list[int], list[int]]:
@@ -155,8 +101,9 @@ def first_fit(lengths: Iterable[int], most: int) -> tuple[list[int], list[int]]:
 def pack(pieces: DataFrame, groups: int, most: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add sequence_id and offset to pieces with the columns doc_id, start and length.
 
-    Documents are dealt into the given number of groups by a hash of their id, so that
-    equal input gives equal sequences.  Offsets in a sequence have no gaps.
+    Pieces are dealt into the given number of groups by a hash of their document's id and
+    content, so that equal input gives equal sequences and documents without an id spread
+    out.  Offsets in a sequence have no gaps.
     """
 
     columns = [*pieces.columns, "sequence_id", "offset"]
@@ -168,7 +115,8 @@ def pack(pieces: DataFrame, groups: int, most: int = SEQUENCE_TOKENS) -> DataFra
         return rows[columns]
 
     schema = widened(pieces, "sequence_id long, offset long")
-    return pieces.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group")).applyInPandas(fill, schema)
+    place = F.xxhash64("doc_id", "start", "ids_crc32", "doc_tokens")
+    return pieces.groupBy(F.pmod(place, F.lit(groups)).alias("group")).applyInPandas(fill, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, group_docs: int = GROUP_DOCS) -> DataFrame:
@@ -177,7 +125,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, group_docs: int = GROUP_DOCS
     A sequence is padded to SEQUENCE_TOKENS unless its length is a power of two.  An
     empty table gives no rows; columns other than doc_id and text are ignored.
     """
-    return pack(token_pieces(docs, tokenizer), docs.count() // group_docs + 1)
+    return pack(token_pieces(docs, tokenizer).drop("piece"), docs.count() // group_docs + 1)
 
 
 def read_tokenizer(tokenizer_dir: str | None = None) -> str:
