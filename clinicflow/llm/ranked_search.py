@@ -112,8 +112,8 @@ class Shard:
         """A term's posting list and the summaries of its blocks."""
         if column not in self.lists:
             rows = np.flatnonzero(self.impacts[:, column])
-            starts = np.arange(0, len(rows), BLOCK_DOCS)
-            self.lists[column] = rows, np.maximum.reduceat(self.impacts[rows], starts, axis=0)
+            blocks = [rows[i : i + BLOCK_DOCS] for i in range(0, len(rows), BLOCK_DOCS)]
+            self.lists[column] = rows, np.stack([self.impacts[block].max(axis=0) for block in blocks])
         return self.lists[column]
 
     def search(self, query: Query, best: int) -> None:
