@@ -138,6 +138,23 @@ class Targets:
             if self._exists(folder):
                 self._writer(empty).mode("overwrite").save(folder)
 
+    def replace_parts(self, name: str, df: DataFrame, part: str) -> None:
+        """Write an internal table kept beside the targets, replacing the parts that df has.
+
+        It lies in Parquet files below the root, also where the targets are documents.
+        """
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part)
+        writer.parquet(self.path(name))
+
+    def read_parts(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """Read an internal table back; a missing one is empty."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e):
+                return self.spark.createDataFrame([], schema)
+            raise
+
     def _exists(self, path: str) -> bool:
         """Whether a folder may exist (a metadata call on the driver).
 

@@ -4,13 +4,12 @@ Feeds put headered CSV files into ``<root>/feed_NNN/``.  Files differ in their
 headers (reordered columns, an extra ``notes`` column, missing columns), so a
 single CSV read would bind columns by position and shift values.  Instead:
 
-* the manifest lists every ``*.csv*`` file with its size-free metadata
-  (``binaryFile`` without its content column) and reads each file's first line
-  as its header, all as distributed Spark jobs;
-* all files are read in one pass with positional columns; each row meets its
-  file's header through a join, and every column takes its value from the
-  position its name has in that header, so a column missing from a file is
-  null and values never move.
+* the manifest lists every ``*.csv*`` file and reads its first line, and no
+  more of it, as its header;
+* files are read with positional columns; each row meets its file's header
+  through a join, and every column takes its value from the position its name
+  has in that header, so a column missing from a file is null and values never
+  move.
 
 The result has the same shape as the landing tables, so every job in
 clinicflow runs on it unchanged.
@@ -18,6 +17,10 @@ clinicflow runs on it unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,68 +30,84 @@ from clinicflow.sinks.csv_files import READ_OPTIONS
 
 LANDING_GLOB = "*.csv*"
 
+# What Spark's file listing gives of each file; the content is never read.
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# Bytes read at a time while looking for the end of a header.
+HEADER_BYTES = 4096
+
+
+def first_line(uri: str) -> str:
+    """The first line of a text file, without its line end."""
+    system, path = fs.FileSystem.from_uri(uri)
+    line = b""
+    with system.open_input_file(path) as file:
+        while b"\n" not in line and (part := file.read(HEADER_BYTES)):
+            line += part
+    return line.split(b"\n", 1)[0].removesuffix(b"\r").decode("utf-8", "replace")
+
+
+def listed(files: DataFrame) -> DataFrame:
+    """What is needed of Spark's file listing; leaving the content out keeps it unread."""
+    return files.select(F.col("_metadata.file_path").alias("source_file"), F.col("modificationTime").alias("arrived_at"), "path")
+
+
+def describe_files(listing: DataFrame) -> DataFrame:
+    """One record per listed file: file_id, source_file, arrived_at, header and path.
+
+    ``source_file`` is the file's URI, with a space as ``%20``; ``path`` is the same
+    place as a plain path.  Headers are read by the tasks, from any file system that
+    Arrow can open: local folders, HDFS and the common object stores.
+    """
+
+    def with_header(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            headers = pa.array([first_line(uri) for uri in batch["source_file"].to_pylist()], pa.string())
+            yield pa.record_batch([*batch.columns, headers], [*batch.schema.names, "header"])
+
+    described = listing.mapInArrow(with_header, "source_file string, arrived_at timestamp, path string, header string")
+    return described.select(F.xxhash64("source_file").alias("file_id"), "source_file", "arrived_at", "header", "path")
+
+
 def scan_manifest(spark: SparkSession, root: str, name_glob: str = LANDING_GLOB) -> DataFrame:
-    """One record per landing file: file_id, source_file, arrived_at, header.
+    """The records of all files below a folder.
 
     ``name_glob`` narrows the files by name, for example to one day's files
-    (``health_data_20240102.csv``), so only those are listed and opened.  Paths
-    are URIs as Spark reports them, with a space as ``%20``.
+    (``health_data_20240102.csv``), so only those are listed and opened.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", name_glob)
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("_metadata.file_path").alias("source_file"), F.col("modificationTime").alias("arrived_at"))
-    )
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", name_glob)
-        .text(root)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.regexp_replace("value", "\r$", "").alias("value"),
-        )
-    )
-    # The first line of the block that starts a file is its header.
-    headers = lines.where(F.col("block_start") == 0).groupBy("source_file").agg(
-        F.min_by("value", "line_no").alias("header")
-    )
-    return listing.join(headers, "source_file", "left").select(
-        F.xxhash64("source_file").alias("file_id"),
-        "source_file",
-        "arrived_at",
-        F.coalesce("header", F.lit("")).alias("header"),
-    )
-
-
-def scan_rows(spark: SparkSession, root: str, manifest: DataFrame, name_glob: str = LANDING_GLOB) -> DataFrame:
-    """Rows of every landing file, bound to columns by each file's own header.
-
-    All files are read in one pass with positional columns (the CSV reader
-    drops each file's header line); joining the manifest gives every row its
-    file's header, and each text column takes the position its name has there.
-    Pass the manifest's ``name_glob`` to open only the files that it lists.
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", name_glob).option("recursiveFileLookup", "true")
+    return describe_files(listed(reader.load(root))).drop("path")
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is, without looking for patterns in it."""
+    return "".join(f"\\{c}" if c in "{}[]*?\\" else c for c in path)
+
+
+def scan_rows(
+    spark: SparkSession, places: str | list[str], manifest: DataFrame, name_glob: str = LANDING_GLOB
+) -> DataFrame:
+    """Rows of CSV files, bound to columns by each file's own header.
+
+    ``places`` is a folder or a list of files, all of them in the manifest.  They are
+    read in one pass with positional columns (the CSV reader drops each file's header
+    line); joining the manifest gives every row its file's header, and each text column
+    takes the position its name has there.  Pass the manifest's ``name_glob`` to open
+    only the files that it lists.
     """
     width = manifest.select(F.max(F.size(header_fields("header")))).first()[0] or 0
     if width == 0:
         return spark.createDataFrame([], "file_id bigint, " + ", ".join(f"{c} string" for c in TEXT_COLUMNS))
     positional = ", ".join(f"_c{i} string" for i in range(width))
     reader = spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"}).schema(positional)
-    data = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob).csv(root)
+    data = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob).csv(places)
     data = data.select(F.col("_metadata.file_path").alias("source_file"), *[f"_c{i}" for i in range(width)])
     joined = data.join(manifest.select("source_file", "file_id", "header"), "source_file")
-    names = header_fields("header")
+    names, values = header_fields("header"), F.array(*[f"_c{i}" for i in range(width)])
 
     def by_name(c: str):
-        pos = F.array_position(names, F.lit(c))
-        value = None
-        for i in range(width):
-            cond = pos == i + 1
-            value = F.when(cond, F.col(f"_c{i}")) if value is None else value.when(cond, F.col(f"_c{i}"))
-        return value.alias(c)
+        place = F.array_position(names, F.lit(c))
+        return F.when(place > 0, F.get(values, (place - 1).cast("int"))).alias(c)
 
     return joined.select("file_id", *[by_name(c) for c in TEXT_COLUMNS])
 
@@ -98,7 +117,7 @@ def scan_landing_folder(spark: SparkSession, root: str, name_glob: str = LANDING
 
     With ``name_glob`` only matching files are listed and read: a daily run
     passes its day's file name and touches nothing else.  The manifest is kept,
-    because every later step needs it and finding the headers reads all lines.
+    because every later step needs it.
     """
     manifest = scan_manifest(spark, root, name_glob).persist()
     return manifest, scan_rows(spark, root, manifest, name_glob)
