@@ -61,7 +61,7 @@ def one_per_key(docs: DataFrame) -> DataFrame:
 
     Each task first merges its own rows, so a row that fills a third of docs is no task's burden.
     """
-    return docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row")).groupBy("key").agg(F.first("row").alias("row"))
+    return docs.select(row_key().alias("key"), F.struct("*").alias("row")).groupBy("key").agg(F.first("row").alias("row"))
 
 
 def only_keys(docs: DataFrame, kept: DataFrame) -> DataFrame:

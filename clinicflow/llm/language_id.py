@@ -9,24 +9,24 @@ from __future__ import annotations
 
 import math
 import pickle
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from clinicflow.llm.common import small_batches, table, widened
+from clinicflow.llm.common import small_batches, table, task_model, widened
 
 #: Labelled documents per language that the model is fitted on, about, chosen by a hash of their id.
 SAMPLE_DOCS = 1000
 
-#: Most frequent pairs of language and word that the model keeps.
-SAMPLE_WORDS = 150_000
+#: Most frequent words of each language that the model keeps.
+LANGUAGE_WORDS = 40_000
 
 LONGEST_GRAM = 5
 UNDETERMINED = "und"
@@ -36,7 +36,9 @@ CONFIDENT_WORDS = 20
 
 MAX_WORDS = 300_000
 
-_WORD = re.compile(r"[^\W\d_]+")
+# A letter, with any letters and combining marks after it.
+_WORD_PATTERN = r"\p{L}[\p{L}\p{M}]*"
+_WORD = regex.compile(_WORD_PATTERN)
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ def _log_frequencies(counts: dict[str, Counter], languages: list[str], smoothing
     }
 
 
-def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words: int = SAMPLE_WORDS) -> LanguageModel:
+def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, language_words: int = LANGUAGE_WORDS) -> LanguageModel:
     """Fit on the columns doc_id, text and lang; rows without text or lang take no part.
 
     About sample_docs documents per language are used, those whose ids hash lowest, so that
@@ -74,16 +76,11 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words: int =
     words = (
         known.join(F.broadcast(sizes), "lang")
         .filter(place < F.col("share"))
-        .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word"))
-    )
-    top = (
-        words.filter("word != ''")
-        .groupBy("lang", "word")
-        .count()
-        .orderBy(F.desc("count"), "lang", "word")
-        .limit(sample_words)
-        .collect()
+        .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD_PATTERN), F.lit(0))).alias("word"))
     )
+    place = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    counted = words.groupBy("lang", "word").count().withColumn("place", F.row_number().over(place))
+    top = counted.where(F.col("place") <= language_words).select("lang", "word", "count").orderBy("lang", "word").collect()
     counts: dict[str, Counter] = defaultdict(Counter)
     parts: list[dict[str, Counter]] = [defaultdict(Counter) for _ in range(LONGEST_GRAM)]
     for lang, word, count in top:
@@ -116,7 +113,7 @@ class _Scores(dict):
         if known is not None:
             return np.array(known)
         for size in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-            found = [g for g in map(self.model.grams.get, grams(word[:200], size)) if g is not None]
+            found = [g for g in map(self.model.grams.get, grams(word, size)) if g is not None]
             if found:
                 return np.mean(found, axis=0)
         return np.zeros(len(self.model.languages))
@@ -133,11 +130,6 @@ class _Scores(dict):
         return total / len(words)
 
 
-@lru_cache(maxsize=1)
-def _scores(model: bytes) -> _Scores:
-    return _Scores(pickle.loads(model))
-
-
 def identify(scores: _Scores, text: str | None) -> tuple[str, float]:
     """Language and its posterior probability; short texts count for less."""
     words = _WORD.findall((text or "").lower())
@@ -159,7 +151,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps(model))
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = _scores(shared.value)
+        scores = task_model(("languages", shared.value), lambda: _Scores(pickle.loads(shared.value)))
         for batch in small_batches(batches):
             found = [identify(scores, t) for t in batch["text"].to_pylist()]
             columns = [pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())]
@@ -177,13 +169,15 @@ def fit_on_documents(docs: DataFrame) -> LanguageModel:
     return fit(docs.filter(~held_out()).select("doc_id", "text", "lang"))
 
 
-def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose text has a letter, with the columns of docs.
+def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents whose text has a letter, with the predicted language in the column lang.
 
-    A model without languages determines none, but that is no fault of the texts: they stay.
+    Other columns stay as they are.  A model without languages leaves lang as it is.
     """
-    lettered = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
-    return predict(docs, model).filter((F.col("lang_pred") != UNDETERMINED) | lettered).select(*docs.columns)
+    lettered = docs.where(F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)))
+    judged = predict(lettered.select(F.struct("*").alias("row"), "text"), model)
+    known = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred")).otherwise(F.col("row.lang"))
+    return judged.select(F.col("row").withField("lang", known).alias("row")).select("row.*")
 
 
 def query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm.common import small_batches, table, widened
@@ -33,6 +33,7 @@ GROUP_DOCS = 8192
 _PIECES = pa.schema(
     [("doc_id", pa.int64()), ("piece", pa.int32())]
     + [(name, pa.int64()) for name in ("start", "length", "ids_crc32", "doc_tokens")]
+    + [("label", pa.string())]
 )
 
 
@@ -44,13 +45,13 @@ def cuts(tokens: int, most: int = SEQUENCE_TOKENS) -> list[int]:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, cut: Callable[[int], list[int]] = cuts, end_id: int = END_ID
+    docs: DataFrame, tokenizer: str, cut: Callable[[int], list[int]] = cuts, end_id: int = END_ID, label: Column | None = None
 ) -> DataFrame:
     """Pieces of every document: doc_id, piece, start, length, ids_crc32 and doc_tokens.
 
     tokenizer is the JSON text of the tokenizer; cut gives the lengths of the pieces of a
     document of so many tokens.  A null text is empty and gives one piece that holds the
-    end id alone.
+    end id alone.  With a label, a text value of each document, its pieces carry it too.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -59,18 +60,24 @@ def token_pieces(
         for batch in small_batches(batches):
             ids, ends = words.encode([text or "" for text in batch["text"].to_pylist()], end_id)
             rows, first = [], 0
-            for doc_id, end in zip(batch["doc_id"].to_pylist(), ends.tolist(), strict=True):
+            for doc_id, name, end in zip(batch["doc_id"].to_pylist(), batch["label"].to_pylist(), ends.tolist(), strict=True):
                 start = 0
                 for piece, size in enumerate(cut(end - first)):
                     checksum = zlib.crc32(ids[first + start : first + start + size])
-                    rows.append((doc_id, piece, start, size, checksum, end - first))
+                    rows.append((doc_id, piece, start, size, checksum, end - first, name))
                     start += size
                 first = end
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PIECES.types, strict=True)]
             yield pa.record_batch(columns, _PIECES)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(read, "doc_id long, piece int, start long, length long, ids_crc32 long, doc_tokens long")
+    labels = F.lit(None) if label is None else label
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), labels.cast("string").alias("label")
+    )
+    pieces = texts.mapInArrow(
+        read, "doc_id long, piece int, start long, length long, ids_crc32 long, doc_tokens long, label string"
+    )
+    return pieces.drop("label") if label is None else pieces
 
 
 def first_fit(lengths: Iterable[int], most: int) -> tuple[list[int], list[int]]:
@@ -99,33 +106,37 @@ def first_fit(lengths: Iterable[int], most: int) -> tuple[list[int], list[int]]:
 
 
 def pack(pieces: DataFrame, groups: int, most: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add sequence_id and offset to pieces with the columns doc_id, start and length.
+    """Add sequence_id and offset to pieces as token_pieces gives them.
 
     Pieces are dealt into the given number of groups by a hash of their document's id and
     content, so that equal input gives equal sequences and documents without an id spread
-    out.  Offsets in a sequence have no gaps.
+    out.  Offsets in a sequence have no gaps.  Pieces with different labels share no sequence.
     """
-
+    labelled = "label" in pieces.columns
     columns = [*pieces.columns, "sequence_id", "offset"]
 
     def fill(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
-        bins, rows["offset"] = first_fit(rows["length"].tolist(), most)
-        rows["sequence_id"] = (int(key[0]) << 32) + np.array(bins, "int64")
-        return rows[columns]
+        packed, first = [], int(key[0]) << 32
+        for _, part in rows.groupby("label", dropna=False) if labelled else [(None, rows)]:
+            bins, offsets = first_fit(part["length"].tolist(), most)
+            packed.append(part.assign(sequence_id=first + np.array(bins, "int64"), offset=offsets))
+            first += max(bins) + 1
+        return pd.concat(packed)[columns]
 
     schema = widened(pieces, "sequence_id long, offset long")
     place = F.xxhash64("doc_id", "start", "ids_crc32", "doc_tokens")
     return pieces.groupBy(F.pmod(place, F.lit(groups)).alias("group")).applyInPandas(fill, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, group_docs: int = GROUP_DOCS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, group_docs: int = GROUP_DOCS, label: Column | None = None) -> DataFrame:
     """Cut and pack all documents; one row per piece.
 
     A sequence is padded to SEQUENCE_TOKENS unless its length is a power of two.  An
-    empty table gives no rows; columns other than doc_id and text are ignored.
+    empty table gives no rows.  With a label, documents are packed apart by its value;
+    columns other than doc_id and text are ignored.
     """
-    return pack(token_pieces(docs, tokenizer).drop("piece"), docs.count() // group_docs + 1)
+    return pack(token_pieces(docs, tokenizer, label=label).drop("piece"), docs.count() // group_docs + 1)
 
 
 def read_tokenizer(tokenizer_dir: str | None = None) -> str:

@@ -78,3 +78,12 @@ def test_each_reply_is_one_example_and_reads_back(spark):
     assert (got[1].n_turns, got[1].loss_chars, got[2].n_turns, got[2].loss_chars) == (6, len(control), 2, 0)
     turns = examples.filter("conv_id = 1").orderBy(F.desc("example")).limit(1).select(chat_format.read_turns(F.col("text")).alias("t"))
     assert [tuple(t) for t in turns.first().t] == [(r[2], r[3] or "") for r in rows[:6]]
+
+
+def test_languages_share_no_sequence(spark, documents):
+    docs = documents([(i, "word " * (50 + i), ["en", "de", None][i % 3]) for i in range(90)])
+    rows = packing.pack_documents(docs, packing.read_tokenizer(), group_docs=40, label=F.col("lang")).collect()
+    assert len(rows) == 90
+    by_sequence = {}
+    for row in rows:
+        assert by_sequence.setdefault(row.sequence_id, row.label) == row.label == ["en", "de", None][row.doc_id % 3]

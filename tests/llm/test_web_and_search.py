@@ -64,16 +64,29 @@ def test_languages_of_known_and_unseen_words(documents):
     got = {r.doc_id: (r.lang_pred, r.score) for r in language_id.predict(asked, model).collect()}
     assert [got[i][0] for i in range(1, 6)] == ["en", "de", "und", "und", "en"]
     assert all(0 <= score <= 1 for _, score in got.values())
-    assert language_id.drop_undetermined(asked, model).columns == asked.columns
+    judged = language_id.with_languages(asked.withColumnRenamed("source", "a.b").withColumnRenamed("n_chars", "score"), model)
+    assert judged.columns == ["doc_id", "text", "lang", "a.b", "score"]
+    assert {r.doc_id: r.lang for r in judged.collect()} == {1: "en", 2: "de", 5: "en"}
     assert {r.lang_pred for r in language_id.predict(asked, language_id.fit(train.limit(0))).collect()} == {"und"}
 
 
 def test_texts_with_letters_stay_without_labelled_documents(documents):
     docs = documents([(1, "The gardens"), (2, "été"), (3, None), (4, "12 ..."), (5, "庭")])
-    got = language_id.drop_undetermined(docs, language_id.fit_on_documents(docs))
+    got = language_id.with_languages(docs, language_id.fit_on_documents(docs))
     assert sorted(r.doc_id for r in got.collect()) == [1, 2, 5]
 
 
+def test_words_are_read_whole_and_numbers_are_none(documents):
+    long_word = "ab" * 100 + "zz" * 100
+    train = [(1, "zzzzzz zz " * 30, "xx"), (2, "ab " * 2 + "abab", "yy"), (3, "हिन्दी", "hi")] + [(10 + i, "common words " * 500, "en") for i in range(5)]
+    model = language_id.fit(documents(train), language_words=3)
+    assert {lang: sum(v[i] == max(v) for v in model.words.values()) > 0 for i, lang in enumerate(model.languages)} == dict.fromkeys(["en", "hi", "xx", "yy"], True)
+    asked = documents([(1, "½ ²"), (2, "हिन्दी"), (3, "\u0301"), (4, "zz")])
+    assert {r.doc_id: r.lang_pred for r in language_id.predict(asked, model).collect()} == {1: "und", 2: "hi", 3: "und", 4: "xx"}
+    scores = language_id._Scores(model)
+    assert (scores.score(long_word) != scores.score(long_word[:200])).any()
+
+
 def test_search_equals_brute_force_with_ties_and_a_common_vector(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 50)
     monkeypatch.setattr(vector_search, "SAMPLE_VECTORS", 60)
