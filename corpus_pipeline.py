@@ -10,14 +10,15 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow.llm import exact_dedup, language_id, near_dedup, packing
 from clinicflow.llm.common import shared_folder, table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without text or letters, which have no language."""
-    return language_id.drop_undetermined(docs, language_id.fit_on_documents(docs))
+def tell_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents without letters, which have no language, and set that of all others."""
+    return language_id.with_languages(docs, language_id.fit_on_documents(docs))
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,12 +32,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut and pack the remaining documents into training sequences."""
-    return packing.pack_documents(docs, packing.read_tokenizer())
+    """Cut and pack the remaining documents into training sequences of one language each."""
+    pieces = packing.pack_documents(docs, packing.read_tokenizer(), label=F.col("lang"))
+    return pieces.withColumnRenamed("label", "lang")
 
 
 STAGES = [
-    ("language_id", keep_known_languages),
+    ("language_id", tell_languages),
     ("exact_dedup", keep_distinct_texts),
     ("near_dedup", keep_one_of_similar),
     ("packing", pack_sequences),
