@@ -32,6 +32,9 @@ SURGE_FACTOR = 1.5
 
 RETURN_DAYS = 30
 
+# Visits for a disease further apart than this belong to different illness episodes.
+EPISODE_GAP_DAYS = 30
+
 
 @F.arrow_udf(StringType())
 def composed_letters(text: pa.Array) -> pa.Array:
@@ -210,3 +213,30 @@ def return_visits(history: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("visits"), F.count_if("returned").alias("returned"))
         .withColumn("return_rate", F.col("returned") / F.col("visits"))
     )
+
+
+def illness_episodes(history: DataFrame, gap_days: dict[str, int] | None = None) -> DataFrame:
+    """Per registered patient and disease, the visits that belong to one illness.
+
+    Successive visits (distinct dates) are one episode while they are at most the disease's
+    gap apart; ``gap_days`` names it by diagnosis code, EPISODE_GAP_DAYS holds for all others.
+    A patient's visits for a disease are distinct days, so no window holds many rows.
+    """
+    patient = ("patient_id", "diagnosis_code")
+    visits = registered_patients(history).where(F.col("diagnosis_date").isNotNull()).select(*patient, "diagnosis_date").distinct()
+    gap = F.lit(EPISODE_GAP_DAYS)
+    for code, days in (gap_days or {}).items():
+        gap = F.when(F.col("diagnosis_code") == code, days).otherwise(gap)
+    timeline = Window.partitionBy(*patient).orderBy("diagnosis_date")
+    since_last = F.date_diff("diagnosis_date", F.lag("diagnosis_date").over(timeline))
+    starts = visits.withColumn("starts", F.coalesce(since_last > gap, F.lit(True)).cast("int"))
+    return (
+        starts.withColumn("episode", F.sum("starts").over(timeline))
+        .groupBy(*patient, "episode")
+        .agg(
+            F.min("diagnosis_date").alias("first_visit"),
+            F.max("diagnosis_date").alias("last_visit"),
+            F.count(F.lit(1)).alias("visits"),
+        )
+        .drop("episode")
+    )

@@ -88,7 +88,45 @@ SELECT diagnosis_code, diagnosis_description, count(*) AS visits, count(*) FILTE
 FROM judged GROUP BY ALL
 """
 
+ILLNESS_EPISODES_SQL = _HISTORY + r""",
+visits AS (
+  SELECT DISTINCT patient_id, diagnosis_code, diagnosis_date
+  FROM accepted WHERE patient_id <> 'P0' AND diagnosis_date IS NOT NULL
+),
+openings AS (
+  SELECT * FROM visits v WHERE NOT EXISTS (
+    SELECT 1 FROM visits w WHERE w.patient_id = v.patient_id AND w.diagnosis_code = v.diagnosis_code
+      AND w.diagnosis_date BETWEEN v.diagnosis_date - 30 AND v.diagnosis_date - 1)
+)
+SELECT v.patient_id, v.diagnosis_code, o.diagnosis_date AS first_visit, max(v.diagnosis_date) AS last_visit, count(*) AS visits
+FROM visits v ASOF JOIN openings o
+  ON v.patient_id = o.patient_id AND v.diagnosis_code = o.diagnosis_code AND v.diagnosis_date >= o.diagnosis_date
+GROUP BY ALL
+"""
+
+# Exact counts; the stored sketches come close to them.
+PATIENTS_BY_PERIOD_SQL = _HISTORY + r""",
+had AS (
+  SELECT DISTINCT date_trunc('month', batch_date)::DATE AS period_start, diagnosis_code AS code, patient_id
+  FROM accepted WHERE patient_id <> 'P0'
+),
+codes AS (SELECT DISTINCT period_start, code FROM had)
+SELECT a.period_start, a.code AS code_a, b.code AS code_b,
+       (SELECT count(*) FROM had x JOIN had y USING (period_start, patient_id)
+        WHERE x.period_start = a.period_start AND x.code = a.code AND y.code = b.code) AS patients,
+       (SELECT count(DISTINCT patient_id) FROM had x
+        WHERE x.period_start = a.period_start AND x.code IN (a.code, b.code)) AS either
+FROM codes a JOIN codes b ON a.period_start = b.period_start AND a.code <= b.code
+"""
+
+AGE_PROFILE_BY_PERIOD_SQL = _HISTORY + r"""
+SELECT date_trunc('month', batch_date)::DATE AS period_start, diagnosis_code, count(*) AS n,
+       quantile_disc(age, 0.25) AS lower_quartile, quantile_disc(age, 0.5) AS median_age, quantile_disc(age, 0.75) AS upper_quartile
+FROM accepted WHERE age BETWEEN 0 AND 120 GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "illness_episodes": ILLNESS_EPISODES_SQL,
     "encounter_history": ENCOUNTER_HISTORY_SQL,
     "disease_surges": DISEASE_SURGES_SQL,
     "patient_register": PATIENT_REGISTER_SQL,

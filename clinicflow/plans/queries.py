@@ -242,3 +242,8 @@ def patient_register(spark: SparkSession, tables_dir: str) -> DataFrame:
 def return_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per disease: how many visits are followed by another of the same patient within 30 days."""
     return history.return_visits(encounter_history(spark, tables_dir))
+
+
+def illness_episodes(spark: SparkSession, tables_dir: str, gap_days: dict[str, int] | None = None) -> DataFrame:
+    """Each patient's visits for the same disease, grouped into illness episodes."""
+    return history.illness_episodes(encounter_history(spark, tables_dir), gap_days)

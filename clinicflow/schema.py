@@ -132,6 +132,10 @@ HISTORY_SCHEMA = T.StructType(
     + [T.StructField("reject_reason", T.StringType())]
 )
 
+# Summaries per batch date that answer questions about any period.
+PATIENT_SKETCHES = "patients_by_batch"
+AGE_COUNTS = "ages_by_batch"
+
 # Landing manifest: one record per file that arrived in the landing area.
 LANDING_FILE_SCHEMA = T.StructType(
     [
