@@ -9,7 +9,9 @@ replaced by an empty partition, so rows of an earlier attempt cannot survive.
 For a document store (``fmt='mongodb'`` with the connector's options), each
 document gets a deterministic ``_id`` and replace mode upserts on it: ids are
 derived from the row's content and its occurrence number among identical rows,
-so reruns hit the same documents while repeated lines stay distinct.
+so reruns hit the same documents while repeated lines stay distinct.  A connector
+cannot delete, so documents that a batch no longer has are marked as retired;
+:meth:`Targets.read` skips them, and so should any other reader.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Marks documents that a later run of their batch no longer has.
+RETIRED = "retired"
+
 FILE_FORMATS = ("parquet", "json")
 DOCUMENT_FORMATS = ("mongodb",)
 
@@ -118,7 +123,7 @@ class Targets:
         stores whose rows must never be counted twice.
         """
         if self.is_document_store:
-            self._write_documents(name, df, key, always_replace)
+            self._write_documents(name, df, key, always_replace or self.mode == "replace", empty_batches)
             return
         # Rows of a batch go to the same writer task unless the batch is large,
         # in which case adaptive execution splits it: few files per batch,
@@ -177,24 +182,45 @@ class Targets:
         self._writer(df).mode("overwrite" if self.mode == "replace" else "append").save(self.path(name))
 
     def _write_documents(
-        self, name: str, df: DataFrame, key: Iterable[str] | None, always_replace: bool = False, whole: bool = False
+        self,
+        name: str,
+        df: DataFrame,
+        key: Iterable[str] | None,
+        by_batch: bool = False,
+        empty_batches: Iterable[dt.date] = (),
+        whole: bool = False,
     ) -> None:
+        """Add documents, or replace those of the batches that df and empty_batches name."""
         docs = with_document_ids(df, key)
-        w = self._writer(docs).option("collection", name)
         if whole:
-            w.mode("overwrite").save()
+            self._writer(docs).option("collection", name).mode("overwrite").save()
+            return
+        if not by_batch:
+            self._writer(docs).option("collection", name).mode("append").save()
             return
-        if self.mode == "replace" or always_replace:
-            w = w.option("operationType", "replace").option("idFieldList", "_id").option("upsertDocument", "true")
-        w.mode("append").save()
+        self._upsert(name, docs)
+        # One row per batch, and the stored documents of these batches alone.
+        batches = [row["batch_date"] for row in df.select("batch_date").distinct().collect()]
+        stored = self._documents(name, T.StructType([df.schema["batch_date"], T.StructField("_id", T.StringType())]))
+        old = stored.where(F.col("batch_date").isin([*batches, *empty_batches])).join(docs.select("_id"), "_id", "left_anti")
+        self._upsert(name, old.withColumn(RETIRED, F.lit(True)))
+
+    def _upsert(self, name: str, docs: DataFrame) -> None:
+        upsert = {"collection": name, "operationType": "replace", "idFieldList": "_id", "upsertDocument": "true"}
+        self._writer(docs).options(**upsert).mode("append").save()
+
+    def _documents(self, name: str, schema: T.StructType) -> DataFrame:
+        """The documents of a collection that are not retired."""
+        fields = T.StructType([*schema.fields, T.StructField(RETIRED, T.BooleanType())])
+        found = self.spark.read.format(self.fmt).options(**self.options).option("collection", name).schema(fields).load()
+        return found.where(~F.coalesce(F.col(RETIRED), F.lit(False))).select(*schema.fieldNames())
 
     # ------------------------------------------------------------ reading
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Read a target back with its declared schema; a missing target is empty."""
         if self.is_document_store:
-            df = self.spark.read.format(self.fmt).options(**self.options).option("collection", name).load()
-            return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+            return self._documents(name, schema)
         reader = self.spark.read.format(self.fmt).options(**self.options)
         try:
             df = reader.schema(schema).load(self.path(name))
