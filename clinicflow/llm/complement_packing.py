@@ -20,7 +20,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinicflow.llm.common import checkpointed, table, widened
 from clinicflow.llm.ordered_runs import with_running
