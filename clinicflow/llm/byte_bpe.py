@@ -4,8 +4,13 @@ A token sequence is the BPE encoding of its bytes exactly when each adjacent pai
 tokens encodes to itself, so the merge ranks define a nondeterministic transducer:
 read bytes along a token's spelling, then step to the next token if the pair is
 compatible.  Tracking every live reading at once makes it deterministic.  States and
-transitions are compiled the first time a text needs them, and tokens are emitted as
-soon as all live readings agree on them, at most one token's length behind the input.
+transitions are compiled the first time a text needs them.
+
+Every start of a text has one encoding, so each transition outputs the last token of the
+text read so far: of the tokens that end here, the one compatible with the last token at
+its own start.  A state holds only what the live readings have spelt, so there are never
+more states than starts of tokens.  The tokens of a piece are read off backwards from its
+end, or, within a long piece, from the latest point that all live readings share.
 
 Decoding runs over token ids in blocks with an incremental UTF-8 decoder, which
 carries an unfinished character from one block to the next.
@@ -17,7 +22,7 @@ import base64
 import codecs
 import gc
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -37,12 +42,25 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-#: Compiled states and remembered pieces; beyond these the tables start anew.
-MAX_STATES = 150_000
+#: Remembered pairs of tokens and pieces; beyond these the tables start anew.
+MAX_PAIRS = 400_000
 MAX_PIECES = 300_000
 
+#: Bytes of a piece between two looks for tokens that are certain.
+LOOKAHEAD = 1024
+
 DECODE_BLOCK = 8192
 
+#: Parts at one end of a token: bytes, rank at birth, rank at their own merge.
+Edge = tuple[tuple[bytes, int, int], ...]
+
+#: The next state, the longer tokens that may end here with their sizes, and the shortest one.
+Step = tuple[int, tuple[tuple[int, int], ...], int]
+
+#: Above every token id; NO_TOKEN stands before the first token.
+PAIR = 1 << 24
+NO_TOKEN = PAIR - 1
+
 _NEVER = 1 << 60
 _BYTES = [bytes((b,)) for b in range(256)]
 
@@ -52,25 +70,38 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in content.splitlines() if x)}
 
 
+class _Compatible(dict):
+    """Whether two tokens can follow each other, by first token * PAIR + second, found on first use."""
+
+    def __init__(self, decide: Callable[[int, int], bool]) -> None:
+        super().__init__()
+        self.decide = decide
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= MAX_PAIRS:
+            self.clear()
+        found = self[pair] = self.decide(*divmod(pair, PAIR))
+        return found
+
+
 class Transducer:
     """Encodes bytes to token ids; transitions are compiled on first use."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.spelling = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         # Token, if it is one, and whether longer tokens start so, for each start of a token.
         longer = {token[:size] for token in ranks for size in range(1, len(token))}
         self.spelt = {start: (ranks.get(start), start in longer) for start in longer | ranks.keys()}
-        self.edges = lru_cache(maxsize=40_000)(self._edge)
-        self.compatible = lru_cache(maxsize=100_000)(self._compatible)
-        self._restart()
-
-    def _restart(self) -> None:
-        # A reading is (tokens not yet emitted, last token, bytes of the token being read).
-        self.readings = [(((), None, b""),)]
-        self.numbers = {self.readings[0]: 0}
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-        self.endings: list[tuple[int, ...]] = [()]
+        self.left_edge = lru_cache(maxsize=40_000)(self._left_edge)
+        self.right_edge = lru_cache(maxsize=40_000)(self._right_edge)
+        self.compatible = _Compatible(self._compatible)
+        # What each live reading has spelt of its next token, longest first.  A state's number is a
+        # multiple of 256, so that number + byte is a transition.
+        self.readings: list[tuple[bytes, ...]] = [()]
+        self.numbers: dict[tuple[bytes, ...], int] = {(): 0}
+        self.steps: dict[int, Step] = {}
 
     def _merges(self, content: bytes) -> dict[tuple[int, int], int]:
         """Start and end of each part that arises when content is merged, and the part's rank.
@@ -89,76 +120,101 @@ class Transducer:
             del cuts[at + 1]
         return arisen
 
-    def _edge(self, token: int, right: bool) -> list[tuple[bytes, int, int]]:
+    def _edge(self, token: int, right: bool) -> Edge:
         """Parts that lie at one end of a token in turn: bytes, rank at birth, rank at their own merge."""
         content = self.spelling[token]
         size = len(content)
         parts = [(content[a:b], r) for (a, b), r in self._merges(content).items() if (b == size if right else a == 0)]
-        return [(part, born, end) for (part, born), end in zip(parts, [*(r for _, r in parts[1:]), _NEVER], strict=True)]
+        return tuple((part, born, end) for (part, born), end in zip(parts, [*(r for _, r in parts[1:]), _NEVER], strict=True))
 
-    def _compatible(self, first: int | None, second: int) -> bool:
+    def _left_edge(self, token: int) -> Edge | None:
+        """Parts at the start of a token; None if its bytes don't merge to the token."""
+        parts = self._edge(token, False)
+        return parts if parts[-1][0] == self.spelling[token] else None
+
+    def _right_edge(self, token: int) -> Edge:
+        """Parts at the end of a token that longer tokens start with; no others can merge with what follows."""
+        return tuple(part for part in self._edge(token, True) if self.spelt[part[0]][1])
+
+    def _compatible(self, first: int, second: int) -> bool:
         """Whether two tokens stay apart when their bytes are merged together.
 
         They don't if a part at the end of the first and one at the start of the second
         can merge while both exist.
         """
-        left = self.edges(first, True) if first is not None else ()
-        right = self.edges(second, False)
-        if right[-1][0] != self.spelling[second] or (left and left[-1][0] != self.spelling[first]):
+        right = self.left_edge(second)
+        if right is None:
             return False
-        for a, a_born, a_end in left:
+        ranks = self.ranks
+        for a, a_born, a_end in self.right_edge(first) if first != NO_TOKEN else ():
             for b, b_born, b_end in right:
-                rank = self.ranks.get(a + b)
+                rank = ranks.get(a + b)
                 if rank is not None:
                     when = max(rank, a_born, b_born)
                     if when < a_end and when <= b_end:
                         return False
         return True
 
-    def _compile(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Follow all readings by one byte; the last one always ends with a whole token."""
-        tail, spelt, following = _BYTES[byte], self.spelt, []
-        whole = None
-        for waiting, last, part in self.readings[state]:
+    def _compile(self, state: int, byte: int) -> Step:
+        """Follow all readings by one byte, and one that starts here."""
+        tail, following, ending = _BYTES[byte], [], []
+        for part in (*self.readings[state >> 8], b""):
             longer = part + tail
-            known = spelt.get(longer)
-            if known is not None:
-                token, goes_on = known
-                if goes_on:
-                    following.append((waiting, last, longer))
-                if whole is None and token is not None and self.compatible(last, token):
-                    whole = ((*waiting, token), token, b"")
-        following.append(whole)
-        agreed = 0
-        shortest = min(len(waiting) for waiting, _, _ in following)
-        while agreed < shortest and len({waiting[agreed] for waiting, _, _ in following}) == 1:
-            agreed += 1
-        if agreed:
-            following = [(waiting[agreed:], last, part) for waiting, last, part in following]
+            token, goes_on = self.spelt.get(longer, (None, False))
+            if goes_on:
+                following.append(longer)
+            if token is not None:
+                ending.append((len(longer), token))
         key = tuple(following)
         number = self.numbers.get(key)
         if number is None:
-            number = self.numbers[key] = len(self.readings)
+            number = self.numbers[key] = len(self.readings) << 8
             self.readings.append(key)
-            self.steps.append({})
-            self.endings.append(key[-1][0])
-        step = self.steps[state][byte] = (number, whole[0][:agreed])
+        # One of the ending tokens always fits, so the last needs no look.
+        step = self.steps[state + byte] = (number, tuple(ending[:-1]), ending[-1][1])
         return step
 
+    def _back(self, trail: list[int], end: int) -> list[int]:
+        """Tokens up to an end within a trail, which holds the last token before each byte and at its end."""
+        out, sizes = [], self.sizes
+        while end:
+            token = trail[end]
+            out.append(token)
+            end -= sizes[token]
+        out.reverse()
+        return out
+
+    def _agreed(self, trail: list[int], state: int) -> int:
+        """The latest end of a token that the encodings of all live readings share."""
+        at = len(trail) - 1
+        ends = {at, *(at - len(part) for part in self.readings[state >> 8])}
+        while len(ends) > 1:
+            latest = max(ends)
+            ends.remove(latest)
+            ends.add(latest - self.sizes[trail[latest]])
+        return ends.pop()
+
     def encode(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of one piece; a piece that is a token itself stays whole."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return (whole,)
-        if len(self.readings) > MAX_STATES:
-            self._restart()
-        state, out, steps = 0, [], self.steps
-        for byte in piece:
-            step = steps[state].get(byte) or self._compile(state, byte)
-            state, emitted = step
-            if emitted:
-                out.extend(emitted)
-        return (*out, *self.endings[state])
+        out: list[int] = []
+        trail = [NO_TOKEN]
+        state, step_of, compatible = 0, self.steps.get, self.compatible
+        for start in range(0, len(piece), LOOKAHEAD):
+            if start:
+                agreed = self._agreed(trail, state)
+                out += self._back(trail, agreed)
+                del trail[:agreed]
+            for byte in piece[start : start + LOOKAHEAD]:
+                state, longer, token = step_of(state + byte) or self._compile(state, byte)
+                for size, other in longer:
+                    if compatible[trail[-size] * PAIR + other]:
+                        token = other
+                        break
+                trail.append(token)
+        return (*out, *self._back(trail, len(trail) - 1))
 
 
 class _Pieces(dict):
