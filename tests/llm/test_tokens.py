@@ -21,7 +21,8 @@ def _ranks():
 
 
 def test_encoding_equals_the_library_and_decodes_back(documents, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "MAX_STATES", 500)
+    monkeypatch.setattr(byte_bpe, "MAX_PAIRS", 50)
+    monkeypatch.setattr(byte_bpe, "LOOKAHEAD", 7)
     ranks = _ranks()
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe.read_ranks(ranks), special_tokens={})
     coder, rng = byte_bpe.ByteBpe(ranks), random.Random(2)
