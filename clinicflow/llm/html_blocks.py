@@ -29,15 +29,27 @@ FURNITURE_WORDS = frozenset(
     "sponsored subscribe subscription toolbar topbar widget".split()
 )
 
-_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+#: Words that say where an element stands or that it holds others, not what it is.
+PLACE_WORDS = frozenset(
+    "area bar block body bottom box center column container inner item left list outer page region right section site slot "
+    "text top unit wrap wrapper".split()
+)
+
+#: Hints of elements by their tag and by their names, and of a name that is only partly about boilerplate.
+TAG_HINT, FURNITURE_NAME_HINT, CONTENT_NAME_HINT, PART_HINT = 1.0, 0.75, 0.5, 0.25
+
+# Every alternative ends at its end mark or with the page and gives nothing back, so time grows
+# with the length of the page, whatever is left open.  A quote that is never closed is a character.
+_VALUES = r"\"[^\"]*\"|'[^']*'|[\"']"
+_ATTRIBUTES = rf"(?:[^>\"']|{_VALUES})*+"
 # A tag's name goes on to white space, "/" or ">": <svg-icon> is no <svg>.  Of the silent elements,
 # only svg and math can be closed by their own tag.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?:svg|math)(?=[\s/]){_ATTRIBUTES}/>"
-    rf"|<({SILENT_TAGS})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
-    rf"|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>"
-    r"|<[!?/][^>]*>"
+    rf"|<(?:svg|math)(?=[\s/])(?:[^>\"'/]|{_VALUES}|/(?!>))*+/>"
+    rf"|<({SILENT_TAGS})(?=[\s/>]){_ATTRIBUTES}(?:>.*?(?:</\1\s*+>|\Z)|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)"
     r"|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
@@ -51,27 +63,36 @@ class Block:
 
     text: str
     linked: int
-    #: 1 inside content, -1 inside boilerplate, 0 if the page doesn't say.
-    hint: int
+    #: From 1, clearly marked as content, to -1, clearly marked as boilerplate; 0 if the page doesn't say.
+    hint: float
     parent: int
     heading: bool
     listed: bool
 
 
-def _hint(tag: str, attributes: str, around: int) -> tuple[int, bool]:
-    """Hint of an element inside another, and whether it holds readers' replies."""
+def _hint(tag: str, attributes: str, around: float) -> tuple[float, bool]:
+    """Hint of an element inside another, and whether it holds readers' replies.
+
+    A name such as "site-footer" speaks of nothing but boilerplate.  One such as "has-sidebar" or
+    "entry-header" mentions it among other things, which makes the element only a little suspicious.
+    """
     if tag in ("html", "body"):
         return around, False
-    words: set[str] = set()
+    names: list[set[str]] = []
     for found in _NAMES.finditer(attributes):
-        words.update(w.lower() for w in _NAME_WORDS.findall(found[1] or found[2] or found[3] or ""))
-    if words & REPLY_WORDS:
-        return -1, True
+        names += ({w.lower() for w in _NAME_WORDS.findall(name)} for name in (found[1] or found[2] or found[3] or "").split())
+    if any(words & REPLY_WORDS for words in names):
+        return -TAG_HINT, True
     if tag in ("article", "main"):
-        return 1, False
-    if (tag in FURNITURE_TAGS and not (tag == "header" and around > 0)) or words & FURNITURE_WORDS:
-        return -1, False
-    return (1 if words & CONTENT_WORDS and around == 0 else around), False
+        return TAG_HINT, False
+    if tag in FURNITURE_TAGS and not (tag == "header" and around > 0):
+        return -TAG_HINT, False
+    suspicious = [words for words in names if words & FURNITURE_WORDS]
+    if any(words <= FURNITURE_WORDS | PLACE_WORDS for words in suspicious):
+        return min(around, -FURNITURE_NAME_HINT), False
+    if around >= 0 and any(words & CONTENT_WORDS and words <= CONTENT_WORDS | PLACE_WORDS for words in names):
+        return max(around, CONTENT_NAME_HINT), False
+    return (max(around - PART_HINT, -CONTENT_NAME_HINT) if suspicious and around > -CONTENT_NAME_HINT else around), False
 
 
 def blocks(page: str) -> list[Block]:
@@ -82,7 +103,7 @@ def blocks(page: str) -> list[Block]:
     """
     found: list[Block] = []
     # An open element is (tag, hint, replies, number); a new number is a new parent.
-    stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
+    stack: list[tuple[str, float, bool, int]] = [("", 0.0, False, 0)]
     open_tags: dict[str, int] = {}
     parts: list[str] = []
     linked, in_link, number = 0, False, 0

@@ -4,7 +4,9 @@ A page is a row of text blocks.  A classifier says what it costs to call a block
 or boilerplate; these costs are the capacities from the source and to the sink.  Blocks
 that follow each other or share a parent element are joined by edges, whose capacity is the
 cost of labelling them differently.  The minimum cut is the cheapest labelling, so a short
-line amid an article stays and a long advert between menus goes.
+line amid an article stays and a long advert between menus goes.  What a page says by its
+elements and attribute names is one more cost: a plain mark such as <nav> weighs most, a name
+that only mentions boilerplate weighs less than the classifier and the neighbours.
 
 The classifier is a logistic regression on the text of blocks alone.  It is trained on blocks
 whose page marks them as content or boilerplate by its elements and attribute names.
@@ -30,6 +32,9 @@ SAMPLE_PAGES = 500
 #: Blocks of a sample page that training looks at.
 SAMPLE_BLOCKS = 200
 
+#: Least hint of the blocks that the classifier learns from.
+CLEAR_HINT = 0.5
+
 #: Costs: of going against the page's own marks, and of labelling neighbours differently.
 MARKED, FOLLOWING, SIBLINGS = 6.0, 0.5, 0.5
 
@@ -62,7 +67,7 @@ def fit_classifier(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> list[f
 
     def marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [b for page in batch["html"].to_pylist() for b in blocks(page or "")[:SAMPLE_BLOCKS] if b.hint]
+            found = [b for page in batch["html"].to_pylist() for b in blocks(page or "")[:SAMPLE_BLOCKS] if abs(b.hint) >= CLEAR_HINT]
             columns = [pa.array([features(b) for b in found], pa.list_(pa.float64())), pa.array([b.hint > 0 for b in found], pa.bool_())]
             yield pa.record_batch(columns, ["features", "content"])
 

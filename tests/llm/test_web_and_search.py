@@ -1,5 +1,7 @@
 """Page text, URL verdicts, languages and vector search on small made-up rows."""
 
+import time
+
 import numpy as np
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -27,6 +29,35 @@ def test_text_after_icons_and_custom_elements_stays():
     assert [(b.text, b.hint) for b in html_blocks.blocks(page)] == [("One two three four five six seven eight", 0), ("nine", 0)]
 
 
+#: Weights of html_text.features as pages like the above give them.
+WEIGHTS = [0.65, 1.17, -4.2, 1.94, -2.25, 3.22, -4.2, -3.38]
+MENU = '<ul><li><a href="/">Home</a></li><li><a href="/b">Sport</a></li></ul>'
+
+
+def test_names_that_only_mention_boilerplate_keep_their_text():
+    text = f"Flood at the bridge\n{ARTICLE}"
+    body = f"<h1>Flood at the bridge</h1><p>{ARTICLE}</p>"
+    pages = [
+        f'{MENU}<div class="content has-sidebar">{body}</div><div class="site-footer"><p>{ARTICLE}</p></div>',
+        f'{MENU}<div class="entry-header"><h1>Flood at the bridge</h1></div><div class="entry"><p>{ARTICLE}</p></div>',
+        f"{MENU}{body}{MENU}",
+    ]
+    assert [html_text.main_text(page, WEIGHTS) for page in pages] == [text] * 3
+
+
+def test_neighbours_overrule_a_mark():
+    marked = '<div class="has-promo">Yes.</div>'
+    assert html_text.main_text(marked, WEIGHTS) == ""
+    assert html_text.main_text(f"<p>{ARTICLE}</p>{marked}<p>{ARTICLE}</p>", WEIGHTS) == f"{ARTICLE}\nYes.\n{ARTICLE}"
+
+
+def test_broken_pages_take_linear_time():
+    for start in ("<a ", "<a '", '<a "', "<svg ", "<svg/ ", "<script ", "</ ", "<! ", "<!--", "<"):
+        begun = time.process_time()
+        html_blocks.blocks("<p>x</p>" + start * (1_000_000 // len(start)))
+        assert time.process_time() - begun < 5, start
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(4)
     for _ in range(60):
