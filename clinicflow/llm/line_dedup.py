@@ -35,28 +35,33 @@ def _long_enough(key: bytes, min_chars: int) -> bool:
 
 
 def line_digests(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row per line with a long enough key: doc_id, position, and the key's digest in two halves."""
+    """One row per line with a long enough key: doc_id, mark, position, and the key's digest in two halves."""
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             owners, positions, digests = [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            for owner, text in enumerate(batch["text"].to_pylist()):
                 for at, line in enumerate((text or "").encode().split(b"\n")):
                     key = line_key(line)
                     if _long_enough(key, min_chars):
-                        owners.append(doc_id)
+                        owners.append(owner)
                         positions.append(at)
                         digests.append(hashlib.blake2b(key, digest_size=16).digest())
             halves = np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 2)
+            owners = pa.array(owners, pa.int32())
             yield pa.record_batch(
-                [pa.array(owners, pa.int64()), pa.array(positions, pa.int32()),
+                [batch["doc_id"].take(owners), batch["mark"].take(owners), pa.array(positions, pa.int32()),
                  pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())],
-                ["doc_id", "position", "high", "low"],
+                ["doc_id", "mark", "position", "high", "low"],
             )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        explode, "doc_id long, position int, high long, low long"
-    )
+    return _marked(docs).mapInArrow(explode, "doc_id long, mark long, position int, high long, low long")
+
+
+def _marked(docs: DataFrame) -> DataFrame:
+    """doc_id, text and a hash of the text, which tells documents with the same id or none apart."""
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("mark"), text.alias("text"))
 
 
 def _without_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,25 +87,28 @@ def _without_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """One row per document: doc_id, n_lines before dropping, n_dropped and the text that stays.
 
-    A null text is one empty line.  Repeated rows with one doc_id count as one document
-    and must have the same text.  A document whose lines all go keeps an empty text.
+    A null text is one empty line.  Repeated rows of one doc_id and text are one document.
+    Different texts are different documents, also where they share a doc_id or have none; of
+    those that share the largest doc_id of a line, one keeps it.  A missing id is the smallest.
+    A document whose lines all go keeps an empty text.
     """
     lines = line_digests(docs, min_chars)
+    document = F.struct("doc_id", "mark")
     shared = (
         lines.groupBy("high", "low")
-        .agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("last_id"))
+        .agg(F.count_distinct(document).alias("documents"), F.max(document).alias("last"))
         .filter(F.col("documents") >= min_docs)
         .drop("documents")
     )
     gone = (
         lines.join(shared, ["high", "low"])
-        .filter(F.col("doc_id") != F.col("last_id"))
-        .groupBy(F.col("doc_id").alias("line_doc"))
+        .filter(~document.eqNullSafe(F.col("last")))
+        .groupBy(F.col("doc_id").alias("line_doc"), F.col("mark").alias("line_mark"))
         .agg(F.collect_set("position").alias("gone"))
     )
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return (
-        texts.join(gone, F.col("doc_id") == F.col("line_doc"), "left")
+        _marked(docs)
+        .join(gone, F.col("doc_id").eqNullSafe(F.col("line_doc")) & (F.col("mark") == F.col("line_mark")), "left")
         .select("doc_id", "text", "gone")
         .mapInArrow(_without_lines, "doc_id long, n_lines long, n_dropped long, text string")
     )

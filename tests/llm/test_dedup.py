@@ -107,3 +107,29 @@ def test_shared_lines_stay_in_the_last_document_only(documents):
     assert got == {1: (3, 1, "a\nb"), 2: (2, 1, ""), 3: (2, 0, f"{line}\n{line}"), 4: (2, 0, "a\nb"), 5: (1, 0, ""), 6: (1, 0, "a")}
     two = documents(rows[:2])
     assert sum(r.n_dropped for r in line_dedup.drop_shared_lines(two).collect()) == 0
+
+
+def test_shared_lines_equal_brute_force_with_shared_and_missing_ids(documents):
+    rng = random.Random(31)
+    pool = [f"A made-up line, number {i:04}" for i in range(30)] + ["short", ""]
+    rows = [(rng.choice([None, *range(12)]), "\n".join(rng.choices(pool, k=rng.randint(0, 4)))) for _ in range(40)]
+    rows += [(77, "Nobody else has this line of text"), (77, pool[0]), (78, pool[0]), (79, pool[0].upper() + " "), *rows[:5]]
+    got = sorted(line_dedup.drop_shared_lines(documents(rows)).collect(), key=str)
+    holders = defaultdict(set)
+    for row in rows:
+        for line in row[1].split("\n"):
+            holders[line.strip().lower()].add(row)
+    shared = {key: owners for key, owners in holders.items() if len(key) >= 20 and len(owners) >= 3}
+    kept = defaultdict(list)
+    for row in rows:
+        lines = row[1].split("\n")
+        # Of different texts with one id any may be the last owner, so such lines are left to the count below.
+        kept[row[0]].append([x for x in lines if x.strip().lower() not in shared])
+    assert len(got) == len(rows)
+    for doc_id in {row[0] for row in rows}:
+        found = [[x for x in r.text.split("\n") if x.strip().lower() not in shared] for r in got if r.doc_id == doc_id]
+        assert sorted(x for lines in found for x in lines if x) == sorted(x for lines in kept[doc_id] for x in lines if x)
+    for key, owners in shared.items():
+        last = max(-1 if doc_id is None else doc_id for doc_id, _ in owners)
+        left = {(r.doc_id, r.text) for r in got if key in r.text.lower()}
+        assert len(left) == 1 and (-1 if min(left, key=str)[0] is None else min(left, key=str)[0]) == last
