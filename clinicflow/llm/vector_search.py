@@ -5,8 +5,9 @@ radius.  A query's k-th best score among a small set of known vectors is a floor
 result; a group can only matter if the query's score with the pivot, plus the radius times
 the query's length, reaches that floor.  Queries are sent to such groups alone and solved
 there.  Groups are split into blocks of bounded size, so a vector that fills a third
-of the table is many tasks' work.  The queries are split into parts as well, and every
-block meets every part in a task of its own, so neither side of a task grows with the table.
+of the table is many tasks' work.  The queries are split into parts of neighbouring groups, and
+a block is copied to those parts alone that hold a query which may need it.  Each copy meets
+its part in a task of its own, so neither side of a task grows with the table.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ PIVOTS = 64
 BLOCK_VECTORS = 8192
 QUERY_BLOCK = 256
 
-#: Queries that meet a block in one task, about.
+#: Queries that meet a block in one task, about; the copies of a block grow with the parts that need it.
 PART_QUERIES = 32_768
 
 
@@ -61,6 +62,21 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def query_parts(sizes: dict[int, int], groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """First part and number of parts for the queries of each group, from the groups' sizes.
+
+    Small groups share a part until it is full; a large one is split into parts of its own.
+    """
+    first, parts = np.zeros(groups, "int64"), np.ones(groups, "int64")
+    part, filled = 0, 0
+    for group, size in sorted(sizes.items()):
+        if filled and filled + size > PART_QUERIES:
+            part, filled = part + 1, 0
+        first[group], parts[group] = part, max(1, -(-size // PART_QUERIES))
+        part, filled = part + parts[group] - 1, filled + size if parts[group] == 1 else PART_QUERIES
+    return first, parts
+
+
 def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, top: int = TOP) -> DataFrame:
     """The top highest scores of every query among all vectors but its own.
 
@@ -89,7 +105,8 @@ def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, top: int =
         radius[group], blocks[group] = apart, -(-size // BLOCK_VECTORS)
 
     single = queries.select("vec_id", "vector").distinct().withColumn("mark", F.xxhash64("vec_id", "vector"))
-    parts = max(1, -(-single.count() // PART_QUERIES))
+    seated = single.select("vec_id", "vector").mapInArrow(place, "vec_id long, vector array<double>, group int, apart double")
+    first_part, group_parts = query_parts(dict(seated.groupBy("group").count().collect()), len(pivots))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,8 +116,10 @@ def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, top: int =
                 part, own = rows[start : start + QUERY_BLOCK], ids[start : start + QUERY_BLOCK]
                 mark = marks[start : start + QUERY_BLOCK]
                 known = np.where(own[:, None] == sample_ids[None, :], -np.inf, part @ sample.T)
-                floor = np.sort(known, axis=1)[:, -top] if len(sample_ids) >= top else np.full(len(part), -np.inf)
+                floor = np.partition(known, -top, axis=1)[:, -top] if len(sample_ids) >= top else np.full(len(part), -np.inf)
                 reach = part @ pivots.T + np.sqrt((part**2).sum(1))[:, None] * radius[None, :]
+                home = _distances(part, pivots).argmin(1)
+                place_of = first_part[home] + mark % group_parts[home]
                 query, group = np.nonzero((reach >= floor[:, None] - 1e-3) & (blocks > 0)[None, :])
                 copies = blocks[group]
                 query, group = np.repeat(query, copies), np.repeat(group, copies)
@@ -110,14 +129,14 @@ def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, top: int =
                     yield pa.record_batch(
                         [pa.array(own[q]), pa.array(list(part[q]), pa.list_(pa.float64())), pa.array(floor[q]),
                          pa.array(group[at : at + 10_000].astype("int32")), pa.array(block[at : at + 10_000]),
-                         pa.array(mark[q])],
-                        ["query_id", "query", "floor", "group", "block", "mark"],
+                         pa.array(mark[q]), pa.array(place_of[q])],
+                        ["query_id", "query", "floor", "group", "block", "mark", "part"],
                     )
 
     def solve(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         held = held.sort_values("vec_id")
         ids, rows = held["vec_id"].to_numpy("int64"), _matrix(held["vector"], width)
-        out = []
+        out: list[tuple[np.ndarray, ...]] = []
         for start in range(0, len(asked) if len(held) else 0, QUERY_BLOCK):
             part = asked.iloc[start : start + QUERY_BLOCK]
             scores = _matrix(part["query"], width) @ rows.T
@@ -126,17 +145,19 @@ def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, top: int =
             for at, query in enumerate(own):
                 near = np.flatnonzero((scores[at] >= floors[at]) & (scores[at] > -np.inf))
                 best = near[np.argsort(-scores[at, near], kind="stable")[:top]]
-                found = {"query_id": query, "mark": marks[at], "vec_id": ids[best], "score": scores[at, best].astype("int64")}
-                out.append(pd.DataFrame(found))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "mark": [], "vec_id": [], "score": []}, dtype="int64")
+                out.append((np.full(len(best), query), np.full(len(best), marks[at]), ids[best], scores[at, best].astype("int64")))
+        columns = map(np.concatenate, zip(*out, strict=True)) if out else [np.zeros(0, "int64")] * 4
+        return pd.DataFrame(dict(zip(["query_id", "mark", "vec_id", "score"], columns, strict=True)))
 
     sizes = spark.createDataFrame([(i, int(n)) for i, n in enumerate(blocks)] or [(0, 0)], "group int, blocks long")
-    held = placed.join(F.broadcast(sizes), "group").select(
-        "group", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "vector",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"),
+    asked = single.mapInArrow(
+        send, "query_id long, query array<double>, floor double, group int, block long, mark long, part long"
+    )
+    # One row per group, with a number for each part at most.
+    needed = asked.groupBy("group").agg(F.collect_set("part").alias("parts")).join(sizes, "group")
+    held = placed.join(F.broadcast(needed), "group").select(
+        "group", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "vector", F.explode("parts").alias("part")
     )
-    asked = single.mapInArrow(send, "query_id long, query array<double>, floor double, group int, block long, mark long")
-    asked = asked.withColumn("part", F.pmod("mark", F.lit(parts).cast("long")))
     task = ["group", "block", "part"]
     partial = asked.groupBy(*task).cogroup(held.groupBy(*task)).applyInPandas(
         solve, "query_id long, mark long, vec_id long, score long"

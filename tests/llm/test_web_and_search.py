@@ -164,3 +164,30 @@ def test_repeated_rows_of_a_query_are_one_query(spark):
     table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
     found = vector_search.nearest_by_inner_product(table.filter("vec_id = 0"), table, 3).collect()
     assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 1, -1), (1, 8, 8), (2, 2, -2), (2, 7, 7), (3, 3, -3), (3, 6, 6)]
+
+
+def test_vectors_go_only_to_queries_that_need_them(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "PART_QUERIES", 30)
+    monkeypatch.setattr(vector_search, "PIVOTS", 40)
+    met = spark.sparkContext.accumulator(0)
+    apply = PandasCogroupedOps.applyInPandas
+
+    def watched(self, solve, schema):
+        def counted(asked, held):
+            met.add(len(held))
+            return solve(asked, held)
+
+        return apply(self, counted, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", watched)
+    rng = np.random.default_rng(7)
+    ways = np.eye(8)[np.arange(400) % 8] * 100  # eight bundles of vectors at right angles
+    vectors = (ways + rng.integers(-3, 4, (400, 8))).astype("float64")
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    got = {(r.query_id, r["rank"]): r.score for r in vector_search.nearest_by_inner_product(table, table, 5).collect()}
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = -np.sort(-scores, axis=1)[:, :5]
+    assert got == {(i, at + 1): int(score) for i, row in enumerate(best) for at, score in enumerate(row)}
+    # 400 queries fill 14 parts or more; copying all vectors to each would make 5,600 of them.
+    assert met.value < 2000
