@@ -7,8 +7,9 @@ diagnosis catalog and marks rows that name no patient or no clear diagnosis.
 
 from __future__ import annotations
 
+import unicodedata
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -39,7 +40,10 @@ EPISODE_GAP_DAYS = 30
 @F.arrow_udf(StringType())
 def composed_letters(text: pa.Array) -> pa.Array:
     """Text with each letter and its accents as one character, where Unicode has one."""
-    return pc.utf8_normalize(text, form="NFC")
+    # Each spelling once: a batch has few.  Arrow's own utf8_normalize takes letters apart in every form.
+    spellings = text.dictionary_encode()
+    composed = [unicodedata.normalize("NFC", spelling) for spelling in spellings.dictionary.to_pylist()]
+    return pa.array(composed, pa.string()).take(spellings.indices)
 
 
 def trimmed(text: Column | str) -> Column:

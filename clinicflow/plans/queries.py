@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.operators import deliveries, history, quality, reports
+from clinicflow.operators import combinations, deliveries, history, quality, repairs, reports
 from clinicflow.schema import TEXT_COLUMNS
 from clinicflow.sources import landing
 
@@ -247,3 +247,13 @@ def return_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def illness_episodes(spark: SparkSession, tables_dir: str, gap_days: dict[str, int] | None = None) -> DataFrame:
     """Each patient's visits for the same disease, grouped into illness episodes."""
     return history.illness_episodes(encounter_history(spark, tables_dir), gap_days)
+
+
+def diagnosis_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog entries that rows rejected for their diagnosis may have meant, within two edits."""
+    return repairs.diagnosis_repairs(encounter_history(spark, tables_dir), LandingArea(spark, tables_dir).catalog)
+
+
+def disease_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of diseases that the same patients have, and how much more often than by chance."""
+    return combinations.disease_combinations(patient_register(spark, tables_dir))
