@@ -44,7 +44,7 @@ SPLIT_PATTERN = (
 
 #: Remembered pairs of tokens and pieces; beyond these the tables start anew.
 MAX_PAIRS = 400_000
-MAX_PIECES = 300_000
+MAX_PIECES = 600_000
 
 #: Bytes of a piece between two looks for tokens that are certain.
 LOOKAHEAD = 1024
@@ -54,7 +54,7 @@ DECODE_BLOCK = 8192
 #: Parts at one end of a token: bytes, rank at birth, rank at their own merge.
 Edge = tuple[tuple[bytes, int, int], ...]
 
-#: The next state, the longer tokens that may end here with their sizes, and the shortest one.
+#: The next state, the longer tokens that may end here with where they start from, and the shortest one.
 Step = tuple[int, tuple[tuple[int, int], ...], int]
 
 #: Above every token id; NO_TOKEN stands before the first token.
@@ -164,13 +164,15 @@ class Transducer:
             if goes_on:
                 following.append(longer)
             if token is not None:
-                ending.append((len(longer), token))
+                ending.append((-len(longer), token))
         key = tuple(following)
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.readings) << 8
             self.readings.append(key)
-        # One of the ending tokens always fits, so the last needs no look.
+        # Tokens that their own bytes don't merge to never fit.  One of the others always does, so
+        # the last needs no look.
+        ending = [(back, token) for back, token in ending if self.left_edge(token) is not None]
         step = self.steps[state + byte] = (number, tuple(ending[:-1]), ending[-1][1])
         return step
 
@@ -209,8 +211,8 @@ class Transducer:
                 del trail[:agreed]
             for byte in piece[start : start + LOOKAHEAD]:
                 state, longer, token = step_of(state + byte) or self._compile(state, byte)
-                for size, other in longer:
-                    if compatible[trail[-size] * PAIR + other]:
+                for back, other in longer:
+                    if compatible[trail[back] * PAIR + other]:
                         token = other
                         break
                 trail.append(token)
