@@ -127,16 +127,19 @@ class UrlClassifier:
         return scored.withColumn("block_score", vector_to_array("probability")[1]).select(*urls.columns, "block_score")
 
 
-def filter_urls(urls: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFrame:
+def filter_urls(urls: DataFrame, rules: list[tuple[str, str]] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """Add host, path, rule, verdict (allow or block) and block_score to a table with a url column.
 
-    URLs that a rule decides are the labelled ones; the trees learn from them and judge the
-    rest.  A null URL has an empty host and path, fits no rule and is judged as an empty text.
+    The trees learn from labelled, a table with url and label (1 for block), and judge the URLs
+    that no rule fits.  Without it, the URLs that a rule decides are the labelled ones.  A null URL has an empty host and path, fits no rule and is judged as an empty text.
     """
     added = ["host", "path", "rule", "verdict", "block_score"]
     row = F.struct(*(c for c in urls.columns if c not in added)).alias("row")
     ruled = apply_rules(urls.select(row, "url"), rules)
-    labelled = ruled.filter("rule_verdict is not null").withColumn("label", (F.col("rule_verdict") == "block").cast("double"))
+    if labelled is None:
+        labelled = ruled.filter("rule_verdict is not null").withColumn("label", (F.col("rule_verdict") == "block").cast("double"))
+    else:
+        labelled = apply_rules(labelled.select("url", F.col("label").cast("double").alias("label")), rules)
     judged = UrlClassifier(labelled).judge(ruled)
     learnt = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
     return judged.withColumn("verdict", F.coalesce("rule_verdict", learnt)).select("row.*", *added)

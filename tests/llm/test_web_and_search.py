@@ -87,6 +87,17 @@ def test_longest_rule_decides_and_trees_judge_the_rest(spark):
     assert url_filter.filter_urls(table.limit(0)).count() == 0
 
 
+def test_trees_learn_from_labelled_urls(spark):
+    # Made-up URLs: those to block have long numbers and parameters.
+    def url(i, bad):
+        return f"http://site{i % 9}.net/" + (f"{i * 7919:09}/{i:06}?a={i}&b=1&c=2" if bad else "news/" + "abcdefgh"[i % 8] * 3)
+
+    labelled = spark.createDataFrame([(url(i, i % 2), i % 2) for i in range(300)], "url string, label int")
+    asked = spark.createDataFrame([(i, url(i, i % 2)) for i in range(300, 400)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(asked, labelled=labelled).collect()}
+    assert sum(got[i] == ("block" if i % 2 else "allow") for i in range(300, 400)) >= 95
+
+
 def test_languages_of_known_and_unseen_words(documents):
     texts = {"en": "the house and the garden are green", "de": "das Haus und der Garten sind schön grün"}
     train = documents([(i * 2 + j, t, lang) for i in range(5) for j, (lang, t) in enumerate(texts.items())] + [(99, None, "en"), (98, "x", None)])
