@@ -130,6 +130,22 @@ def _all_batches(stats: DataFrame, batches: DataFrame | None, zero_fill: Iterabl
     return joined.withColumns(fills)
 
 
+def spread_copies(rows: DataFrame) -> DataFrame:
+    """The same rows, dealt by content to tasks of limited size.
+
+    Hardly any two rows are equal, so a grouping on all columns holds about every row
+    that its task reads, and a scan may give a task millions.  Adaptive execution keeps
+    the dealt parts small and splits the one that a hot row makes large.
+    """
+    return rows.withColumn("_content", F.xxhash64(*rows.columns)).hint("rebalance", "_content").drop("_content")
+
+
+def _copies(typed: DataFrame) -> DataFrame:
+    """The distinct typed rows of each batch with their number of copies."""
+    rows = typed.select("batch_date", *MANDATORY_COLUMNS)
+    return spread_copies(rows).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def count_duplicate_groups(
     typed: DataFrame, batches: DataFrame | None = None, min_copies: int = DEFAULT_MIN_COPIES
 ) -> DataFrame:
@@ -160,10 +176,9 @@ def cleaning_report(
 
     Duplicate groups and null counts come from a single aggregation over the
     duplicate groups (null counts are sums of group sizes), so the typed rows
-    are shuffled once.  Batches without data lines report zeros.
+    are read once.  Batches without data lines report zeros.
     """
-    groups = typed.groupBy("batch_date", *MANDATORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    stats = groups.groupBy("batch_date").agg(
+    stats = _copies(typed).groupBy("batch_date").agg(
         F.count_if(F.col("copies") >= min_copies).cast("bigint").alias("duplicate_records"),
         *[
             F.sum(F.when(F.col(c).isNull(), F.col("copies")).otherwise(F.lit(0))).cast("bigint").alias(c)

@@ -43,3 +43,11 @@ def test_daily_read_filters_the_rows_scan(spark, smallest):
     df = queries.read_daily_file(spark, smallest)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(file_id" in text and "LessThanOrEqual(file_id" in text
+
+
+@pytest.mark.parametrize("name", ["cleaning_report"])
+def test_nearly_unique_rows_are_dealt_out_before_they_are_grouped(spark, odd, name):
+    text = plan(getattr(queries, name)(spark, odd))
+    rows_side = text[text.index("REBALANCE_PARTITIONS_BY_COL"):]
+    assert "patient_id" in rows_side
+    assert "HashAggregate(keys=[batch_date" not in rows_side and "HashAggregate(keys=[patient_id" not in rows_side
