@@ -156,8 +156,7 @@ def count_duplicate_groups(
     so the shuffle spreads evenly and partial aggregation collapses hot copies
     before it.
     """
-    groups = typed.groupBy("batch_date", *MANDATORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    stats = groups.groupBy("batch_date").agg(F.count_if(F.col("copies") >= min_copies).cast("bigint").alias("duplicate_records"))
+    stats = _copies(typed).groupBy("batch_date").agg(F.count_if(F.col("copies") >= min_copies).cast("bigint").alias("duplicate_records"))
     return _all_batches(stats, batches, ["duplicate_records"])
 
 
