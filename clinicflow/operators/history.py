@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from clinicflow.functions.labels import senior_flag
 from clinicflow.functions.parsing import EDGE_SPACE_PATTERN, delivered_file_date, header_fields
-from clinicflow.operators.quality import cast_to_schema, file_kind
+from clinicflow.operators.quality import cast_to_schema, file_kind, spread_copies
 from clinicflow.schema import MANDATORY_COLUMNS
 from clinicflow.sources.landing import rows_of
 
@@ -227,20 +227,22 @@ def illness_episodes(history: DataFrame, gap_days: dict[str, int] | None = None)
     A patient's visits for a disease are distinct days, so no window holds many rows.
     """
     patient = ("patient_id", "diagnosis_code")
-    visits = registered_patients(history).where(F.col("diagnosis_date").isNotNull()).select(*patient, "diagnosis_date").distinct()
+    dated = registered_patients(history).where(F.col("diagnosis_date").isNotNull())
+    visits = spread_copies(dated.select(*patient, "diagnosis_date")).distinct()
     gap = F.lit(EPISODE_GAP_DAYS)
     for code, days in (gap_days or {}).items():
         gap = F.when(F.col("diagnosis_code") == code, days).otherwise(gap)
     timeline = Window.partitionBy(*patient).orderBy("diagnosis_date")
-    since_last = F.date_diff("diagnosis_date", F.lag("diagnosis_date").over(timeline))
-    starts = visits.withColumn("starts", F.coalesce(since_last > gap, F.lit(True)).cast("int"))
-    return (
-        starts.withColumn("episode", F.sum("starts").over(timeline))
-        .groupBy(*patient, "episode")
-        .agg(
-            F.min("diagnosis_date").alias("first_visit"),
-            F.max("diagnosis_date").alias("last_visit"),
-            F.count(F.lit(1)).alias("visits"),
-        )
-        .drop("episode")
+    day, place = F.col("diagnosis_date"), F.row_number().over(timeline)
+    first = F.coalesce(F.date_diff(day, F.lag(day).over(timeline)) > gap, F.lit(True))
+    last = F.coalesce(F.date_diff(F.lead(day).over(timeline), day) > gap, F.lit(True))
+    # Of each episode only its first and last visit go on: neighbours, so no grouping has to hold all episodes.
+    edges = visits.withColumns({"first": first, "last": last, "place": place}).where("first or last")
+    end = F.struct("diagnosis_date", "place")
+    ended = edges.withColumn("end", F.when(F.col("last"), end).otherwise(F.lead(end).over(timeline))).where("first")
+    return ended.select(
+        *patient,
+        day.alias("first_visit"),
+        F.col("end.diagnosis_date").alias("last_visit"),
+        (F.col("end.place") - F.col("place") + 1).cast("bigint").alias("visits"),
     )

@@ -45,7 +45,7 @@ def test_daily_read_filters_the_rows_scan(spark, smallest):
     assert "GreaterThanOrEqual(file_id" in text and "LessThanOrEqual(file_id" in text
 
 
-@pytest.mark.parametrize("name", ["count_duplicate_groups", "cleaning_report"])
+@pytest.mark.parametrize("name", ["count_duplicate_groups", "cleaning_report", "illness_episodes"])
 def test_nearly_unique_rows_are_dealt_out_before_they_are_grouped(spark, odd, name):
     text = plan(getattr(queries, name)(spark, odd))
     rows_side = text[text.index("REBALANCE_PARTITIONS_BY_COL"):]
