@@ -102,14 +102,12 @@ def scan_rows(
     reader = spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"}).schema(positional)
     data = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob).csv(places)
     data = data.select(F.col("_metadata.file_path").alias("source_file"), *[f"_c{i}" for i in range(width)])
-    joined = data.join(manifest.select("source_file", "file_id", "header"), "source_file")
-    names, values = header_fields("header"), F.array(*[f"_c{i}" for i in range(width)])
-
-    def by_name(c: str):
-        place = F.array_position(names, F.lit(c))
-        return F.when(place > 0, F.get(values, (place - 1).cast("int"))).alias(c)
-
-    return joined.select("file_id", *[by_name(c) for c in TEXT_COLUMNS])
+    # Each header is taken apart once, not again for every row of its file.
+    names = header_fields("header")
+    places = [(F.array_position(names, F.lit(c)) - 1).cast("int").alias(f"{c}_place") for c in TEXT_COLUMNS]
+    joined = data.join(manifest.select("source_file", "file_id", *places), "source_file")
+    values = F.array(*[f"_c{i}" for i in range(width)])
+    return joined.select("file_id", *[F.get(values, F.col(f"{c}_place")).alias(c) for c in TEXT_COLUMNS])
 
 
 def scan_landing_folder(spark: SparkSession, root: str, name_glob: str = LANDING_GLOB) -> tuple[DataFrame, DataFrame]:

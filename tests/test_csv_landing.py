@@ -71,3 +71,15 @@ def test_day_manifest_reads_only_its_files(spark, tmp_path):
     assert [r["patient_id"] for r in rows.collect()] == ["P2"]
     csv_inputs = [f for f in rows.inputFiles() if ".csv" in f]
     assert csv_inputs and all("20240102" in f for f in csv_inputs)
+
+
+def test_headers_are_taken_apart_before_they_meet_the_rows(spark, tmp_path):
+    feed = tmp_path / "feed_000"
+    feed.mkdir()
+    # Made-up patient.
+    (feed / "health_data_20240101.csv").write_text("gender,other,patient_id\nF,x,P1\n", encoding="utf-8")
+    rows = scan_landing_folder(spark, str(tmp_path))[1]
+    (row,) = rows.select("patient_id", "gender", "age").collect()
+    assert tuple(row) == ("P1", "F", None)
+    text = rows._jdf.queryExecution().executedPlan().toString()
+    assert "split(" not in text[: text.index("Join")]
