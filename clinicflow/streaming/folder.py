@@ -32,9 +32,6 @@ REGISTER_SCHEMA = (
     "is_day_file boolean, epoch bigint"
 )
 
-# Files that one micro-batch takes at most; their paths pass through the driver.
-FILES_PER_TRIGGER = 1000
-
 # The file listing forgets files of this age; late ones must not be ignored.
 NEVER = "36500d"
 
@@ -48,14 +45,19 @@ class LandingFolderIngest:
         self.literal_folder = literal_path(self.folder)
         self.targets = targets
 
-    def files(self, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-        """The stream of arriving files, oldest first."""
+    def files(self, files_per_trigger: int | None = None) -> DataFrame:
+        """The stream of arriving files, oldest first.
+
+        A micro-batch takes all files that wait, so that a backlog refreshes each batch
+        date once.  ``files_per_trigger`` makes them smaller: feeds deliver files for the
+        same dates, which are then refreshed again and again.
+        """
+        reader = self.spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
         return listed(
-            self.spark.readStream.format("binaryFile")
-            .schema(LISTING_SCHEMA)
-            .option("pathGlobFilter", "*.csv")
+            reader.option("pathGlobFilter", "*.csv")
             .option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", str(files_per_trigger))
             .option("maxFileAge", NEVER)
             .load(self.literal_folder)
         )
@@ -109,7 +111,7 @@ class LandingFolderIngest:
         return scan_rows(self.spark, [literal_path(path) for path in paths], files)
 
     def start(
-        self, checkpoint_dir: str, available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
+        self, checkpoint_dir: str, available_now: bool = True, files_per_trigger: int | None = None
     ) -> StreamingQuery:
         """Start watching; with ``available_now`` it stops once caught up."""
         writer = self.files(files_per_trigger).writeStream.foreachBatch(self.process)

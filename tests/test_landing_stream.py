@@ -66,3 +66,13 @@ def test_headers_are_read_without_the_rest_of_the_file(tmp_path):
     assert first_line(file.as_uri()) == "n" * 9_000
     file.write_bytes(b"")
     assert first_line(file.as_uri()) == ""
+
+
+def test_a_backlog_is_taken_in_one_micro_batch(spark, tmp_path):
+    root = tmp_path / "land"
+    for i in range(1001):
+        _deliver(root, f"feed_{i:04d}/health_data_20240101_resend.csv", [])
+    ingest = LandingFolderIngest(spark, root.as_posix(), Targets(spark, str(tmp_path / "out")))
+    ingest.start(str(tmp_path / "checkpoint")).awaitTermination()
+    epochs = ingest.registered().groupBy("epoch").count().collect()
+    assert [row["count"] for row in epochs] == [1001]
