@@ -50,6 +50,18 @@ MARKER = "_ingest_marker"
 REPORT_TARGETS = (GENDER_RATIO, COMMON_DISEASES, AGE_CATEGORY, SENIOR_FLAG)
 # Stored per-batch weekday counts are unique on these columns.
 TREND_COUNT_KEY = ["batch_date", "diagnosis_description", "dayofweek"]
+# So many shuffle partitions, sized for rows, make one partition of counts.
+ROW_PARTS_PER_COUNT_PART = 8
+
+
+def few_parts(counts: DataFrame) -> DataFrame:
+    """Counts in fewer partitions, to be kept.
+
+    Kept data stays in as many partitions as it was shuffled to, and everything that
+    uses it reads them all.  Those are sized for rows, and counts are far smaller.
+    """
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return counts.coalesce(max(1, parts // ROW_PARTS_PER_COUNT_PART))
 
 
 class MarkerStore:
@@ -158,8 +170,9 @@ class EncounterPipeline:
         report = quality.cleaning_report(typed, files, self.min_copies)
         valid = [d for d in scope if d not in failed]
         kept = quality.drop_missing_ids(typed).where(F.col("batch_date").isin(valid))
-        counted = quality.count_profiles(kept).persist()
-        stats = quality.imputation_stats(counted).persist()
+        counted = few_parts(quality.count_profiles(kept)).persist()
+        # One row per batch.
+        stats = quality.imputation_stats(counted).coalesce(1).persist()
         clean = quality.fill_ages(counted, stats)
         try:
             with_clean_rows = {r["batch_date"] for r in stats.select("batch_date").collect()}
